@@ -97,3 +97,56 @@ anchors AS (
   SELECT site, polled_at AS at, {fahrenheit_hundredths_sql('temp_k')} AS yh
   FROM flat WHERE temp_k IS NOT NULL
 )"""
+
+COMPLETE_POLLS_SQL = "WITH " + FLAT_SNAPSHOTS_SQL + """
+SELECT polled_at, CAST(count(DISTINCT site) AS INTEGER) AS n_sites, list_sort(list(DISTINCT site)) AS sites
+FROM flat GROUP BY polled_at HAVING count(DISTINCT site) >= 2"""
+
+KELVIN_TO_FAHRENHEIT_SQL = "WITH " + FLAT_SNAPSHOTS_SQL + f"""
+SELECT site, polled_at, temp_k, {fahrenheit_hundredths_sql('temp_k')} / 100.0 AS temp_f,
+       format('{{:,.2f}}', {fahrenheit_hundredths_sql('temp_k')} / 100.0) AS temp_f_text
+FROM flat"""
+
+HOURLY_PRECIPITATION_SQL = "WITH " + FLAT_SNAPSHOTS_SQL + f"""
+SELECT site, polled_at, {_num('$.rain."1h"')} AS rain_1h, {_num('$.rain."3h"')} AS rain_3h,
+       {_num('$.snow."1h"')} AS snow_1h, {_num('$.snow."3h"')} AS snow_3h
+FROM flat"""
+
+WIDEN_BY_SITE_SQL = "WITH " + FLAT_SNAPSHOTS_SQL + """
+SELECT polled_at, map_from_entries(list(struct_pack(k := site, v := temp_k))) AS temp_k_by_site,
+       CAST(count(*) AS INTEGER) AS n_sites
+FROM flat GROUP BY polled_at"""
+
+# The default pair: the two sites sharing the most poll times, ties to smaller names.
+BUSIEST_PAIR_SQL = FLAT_SNAPSHOTS_SQL + """,
+pair AS (
+  SELECT a.site AS site_a, b.site AS site_b FROM flat a JOIN flat b
+    ON a.polled_at = b.polled_at AND a.site < b.site
+  GROUP BY 1, 2 ORDER BY count(*) DESC, 1, 2 LIMIT 1
+),
+paired AS (
+  SELECT a.polled_at, a.observed_at AS observed_at_a, b.observed_at AS observed_at_b,
+         a.temp_k AS temp_k_a, b.temp_k AS temp_k_b
+  FROM pair p JOIN flat a ON a.site = p.site_a JOIN flat b ON b.site = p.site_b AND b.polled_at = a.polled_at
+)"""
+
+JOIN_ON_POLL_TIME_SQL = "WITH " + BUSIEST_PAIR_SQL + f"""
+SELECT polled_at, observed_at_a AS a_observed_at, observed_at_b AS b_observed_at,
+       {fahrenheit_hundredths_sql('temp_k_a')} / 100.0 AS a_temp_f,
+       {fahrenheit_hundredths_sql('temp_k_b')} / 100.0 AS b_temp_f
+FROM paired"""
+
+JOIN_ON_OBSERVED_TIME_SQL = "WITH " + BUSIEST_PAIR_SQL + """
+SELECT polled_at, observed_at_a AS observed_at, temp_k_a AS a_temp_k, temp_k_b AS b_temp_k
+FROM paired WHERE observed_at_a = observed_at_b"""
+
+FILTER_PADDED_RANGE_SQL = "WITH " + SNAPSHOT_NAMES_SQL + f"""
+SELECT DISTINCT file_name, site, polled_at FROM named_at
+WHERE polled_at > {denver_instant_sql("TIMESTAMP '2021-11-07 00:30:00'")} - INTERVAL 1 MINUTE
+  AND polled_at < {denver_instant_sql("TIMESTAMP '2021-11-07 02:30:00'")} + INTERVAL 1 MINUTE"""
+
+FORMAT_SNAPSHOT_NAME_SQL = "WITH " + FLAT_SNAPSHOTS_SQL + """
+SELECT site, polled_at,
+       site || strftime(timezone('America/Denver', polled_at), '%Y-%m-%d-%H.%M.%S.%f') || '-'
+            || strftime(timezone('America/Denver', polled_at), '%a') || '.json' AS file_name
+FROM flat"""
