@@ -25,9 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -44,7 +44,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0))
+                 for x in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalize(rows) -> list[tuple]:
@@ -59,6 +68,6 @@ def assert_same(spark_df, folder: str, sql: str) -> int:
     got = normalize(spark_df.collect())
     want = normalize(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(a, b) for a, b in zip(got, want) if a != b]
+    diffs = [(a, b) for a, b in zip(got, want) if not _same(a, b)]
     assert not diffs, diffs[:5]
     return len(got)
