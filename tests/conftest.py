@@ -12,6 +12,7 @@ def spark():
     session = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.driver.memory", "6g")
