@@ -7,7 +7,7 @@ is the poll start in Denver wall time; sensor exports are named
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwatch.session import DENVER
@@ -106,3 +106,21 @@ def parse_range_text(text: Column, tz: str = DENVER) -> Column:
         start.alias("start_token"), end.alias("end_token"),
         F.when(both, start_at).alias("start_at"), F.when(both, end_at).alias("end_at"),
     )
+
+
+NAME_PARTS = ("site", "infix", "stamp", "weekday", "polled_at")
+
+
+def with_snapshot_name_parts(df: DataFrame, name: Column, prefix: str = "") -> DataFrame:
+    """Add site, infix, stamp, weekday and polled_at (each with ``prefix``) parsed from ``name``.
+
+    The pattern is matched once per row and each group extracted once; the
+    poll time is then read from the extracted stamp. All five are null when
+    the name does not follow the grammar.
+    """
+    ok = f"{prefix}_name_ok"
+    staged = df.withColumn(ok, F.coalesce(name.rlike(SNAPSHOT_NAME), F.lit(False))).withColumns({
+        f"{prefix}{part}": F.when(F.col(ok), F.regexp_extract(name, SNAPSHOT_NAME, i))
+        for i, part in enumerate(NAME_PARTS[:4], start=1)
+    })
+    return staged.withColumn(f"{prefix}polled_at", wall_time_to_instant(F.col(f"{prefix}stamp"))).drop(ok)

@@ -30,26 +30,34 @@ def site_anchors(flat: DataFrame) -> DataFrame:
                     kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y")))
 
 
-def anchor_intervals(anchors: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def _consecutive(anchors: DataFrame, keys: list[str]) -> DataFrame:
+    """Each anchor with the next one of its key: x0, y0, x1, y1 (x1 null for the last)."""
+    w = Window.partitionBy(*keys).orderBy("at")
+    return anchors.select(*keys, F.col("at").alias("x0"), F.col("y").alias("y0"),
+                          F.lead("at").over(w).alias("x1"), F.lead("y").over(w).alias("y1"),
+                          F.lag("at").over(w).isNull().alias("is_first"))
+
+
+def anchor_intervals(anchors: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS,
+                     pairs: DataFrame | None = None) -> DataFrame:
     """Intervals [x0, x1) between consecutive anchors per key, one row per overlapped bucket.
 
     ``anchors`` has ``keys``, ``at`` and ``y`` with one row per (keys, at). The
     last anchor of a key opens an interval with null x1 in its own bucket.
     """
-    w = Window.partitionBy(*keys).orderBy("at")
-    iv = anchors.select(*keys, F.col("at").alias("x0"), F.col("y").alias("y0"),
-                        F.lead("at").over(w).alias("x1"), F.lead("y").over(w).alias("y1"))
+    iv = (pairs if pairs is not None else _consecutive(anchors, keys)).drop("is_first")
     first = _bucket(F.col("x0"), width_s)
     last = F.when(F.col("x1").isNull(), first).otherwise(
         _bucket(F.col("x1") - F.expr("INTERVAL 1 MICROSECOND"), width_s))
     return iv.withColumn("bucket", F.explode(F.sequence(first, last)))
 
 
-def anchor_bounds(anchors: DataFrame, keys: list[str]) -> DataFrame:
-    """First and last anchor of each key (one row per key)."""
-    return (anchors.groupBy(*keys)
-            .agg(F.min_by(F.struct("at", "y"), "at").alias("first"),
-                 F.max_by(F.struct("at", "y"), "at").alias("last")))
+def anchor_bounds(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """First and last anchor of each key (one row per key), from the consecutive-anchor table."""
+    ends = pairs.where(F.col("is_first") | F.col("x1").isNull())
+    return (ends.groupBy(*keys)
+            .agg(F.min_by(F.struct(F.col("x0").alias("at"), F.col("y0").alias("y")), "x0").alias("first"),
+                 F.max_by(F.struct(F.col("x0").alias("at"), F.col("y0").alias("y")), "x0").alias("last")))
 
 
 def bracket(points: DataFrame, anchors: DataFrame, keys: list[str], ts: str = "ts",
@@ -59,14 +67,15 @@ def bracket(points: DataFrame, anchors: DataFrame, keys: list[str], ts: str = "t
     A point exactly on an anchor has x0 = x1 = ts. Nulls where no such anchor exists.
     Every point row is kept once, repeats included.
     """
-    iv = anchor_intervals(anchors, keys, width_s)
+    pairs = _consecutive(anchors, keys)
+    iv = anchor_intervals(anchors, keys, width_s, pairs)
     p = points.withColumn("_bucket", _bucket(F.col(ts), width_s))
     cond = [p[k] == iv[k] for k in keys] + [
         p["_bucket"] == iv["bucket"], p[ts] >= iv["x0"],
         iv["x1"].isNull() | (p[ts] < iv["x1"]),
     ]
     matched = p.join(iv, cond, "left").select(p["*"], iv["x0"], iv["y0"], iv["x1"], iv["y1"])
-    bounds = anchor_bounds(anchors, keys)
+    bounds = anchor_bounds(pairs, keys)
     joined = matched.join(bounds, keys, "left")
     hit = F.col("x0").isNotNull()
     before = F.col("first.at") > F.col(ts)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwatch.functions.names import local_date, parse_snapshot_name
+from pitwatch.functions.names import local_date, with_snapshot_name_parts
 from pitwatch.schemas import FLAT_PAYLOAD, LONG_COLUMNS
 
 FAULT_F = "999.99"
@@ -25,10 +25,7 @@ def is_json_object(payload: Column) -> Column:
 
 def with_name_parts(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Add site, infix, stamp, weekday and polled_at parsed from the file name."""
-    parsed = parse_snapshot_name(F.col(name_col))
-    return files.withColumn("_name", parsed).select(
-        "*", *[F.col(f"_name.{c}").alias(c) for c in ("site", "infix", "stamp", "weekday", "polled_at")]
-    ).drop("_name")
+    return with_snapshot_name_parts(files, F.col(name_col))
 
 
 def rejection_reason(files: DataFrame) -> DataFrame:
