@@ -97,3 +97,17 @@ WHERE n >= 10 AND CAST(temp_f AS DOUBLE) < baseline_f - 25"""
 
 _EXPORT_TOKEN = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
 _EXPORT_RX = rf"^(.*)_({_EXPORT_TOKEN})-({_EXPORT_TOKEN})_(.*)\.csv$"
+
+
+def _export_instant(group: int) -> str:
+    from pitwatch.plans.snapshot_sql import denver_instant_sql
+    token = f"CASE WHEN regexp_matches(export_file, '{_EXPORT_RX}') THEN regexp_extract(export_file, '{_EXPORT_RX}', {group}) END"
+    return denver_instant_sql(f"try_strptime({token}, '%Y.%m.%d.%H.%M.%S')")
+
+
+EXPORT_COVERAGE_SQL = f"""
+SELECT device, export_file, any_value(rs) AS range_start, any_value(re) AS range_end, count(*) AS n_rows,
+       count(*) FILTER (WHERE ts IS NULL) AS n_null_ts, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE ts IS NOT NULL AND rs IS NOT NULL AND (ts < rs OR ts > re)) AS n_outside
+FROM (SELECT *, {_export_instant(2)} AS rs, {_export_instant(3)} AS re FROM sensor_readings)
+GROUP BY 1, 2"""

@@ -51,3 +51,26 @@ SELECT file_name, site, polled_at, landed_at, delay_s FROM (
          (epoch_us(min(landed_at)) - epoch_us(polled_at)) / 1000000.0 AS delay_s
   FROM named_at WHERE bucket = 'raw' AND polled_at IS NOT NULL GROUP BY 1, 2, 3)
 WHERE delay_s > 600"""
+
+from pitwatch.plans.alignment import interpolation_sql
+from pitwatch.plans.snapshot_sql import ANCHORS_SQL
+
+SITE_TEMPERATURE_MINUTELY_SQL = "WITH " + ANCHORS_SQL + f""",
+minutes AS (
+  SELECT site, unnest(generate_series(
+           to_timestamp(ceil(epoch_us(min(a.at)) / 60000000.0) * 60), date_trunc('minute', max(a.at)),
+           INTERVAL 1 MINUTE)) AS mt
+  FROM anchors a GROUP BY site
+),
+br AS (
+  SELECT p.*, n.at AS x1, n.yh AS y1h FROM (
+    SELECT m.*, a.at AS x0, a.yh AS y0h FROM minutes m
+    ASOF LEFT JOIN anchors a ON m.site = a.site AND m.mt >= a.at) p
+  ASOF LEFT JOIN anchors n ON p.site = n.site AND p.mt <= n.at
+)
+SELECT site, mt AS minute, {interpolation_sql('mt', 'x0', 'y0h', 'x1', 'y1h')} AS temp_f FROM br"""
+
+STREAM_LANDING_VOLUME_SQL = "WITH " + SNAPSHOT_NAMES_SQL + """
+SELECT bucket, site, CAST(timezone('America/Denver', landed_at) AS DATE) AS landed_date, count(*) AS n_rows,
+       CAST(sum(octet_length(encode(payload))) AS BIGINT) AS payload_bytes
+FROM named GROUP BY 1, 2, 3"""
