@@ -19,8 +19,8 @@ FAULT_F = "999.99"
 def is_json_object(payload: Column) -> Column:
     """True when the text is exactly one JSON object (possibly over many lines)."""
     keys = F.json_object_keys(payload)
-    ends_in_brace = F.regexp_replace(payload, r"\s+$", "").endswith("}")
-    return F.coalesce(keys.isNotNull() & ends_in_brace, F.lit(False))
+    ends_in_brace = F.when(payload.endswith("}"), F.lit(True)).otherwise(payload.rlike(r"\}\s*$"))
+    return F.coalesce(ends_in_brace & keys.isNotNull(), F.lit(False))
 
 
 def with_name_parts(files: DataFrame, name_col: str = "file_name") -> DataFrame:
