@@ -22,8 +22,9 @@ def _within_rank(values, q, reported):
     lo = bisect.bisect_left(values, reported)
     hi = bisect.bisect_right(values, reported)
     assert hi > lo, "reported value is not one of the group's values"
-    # Some 1-based rank of the reported value (lo+1 .. hi) lies within q*n +- 0.01*n.
-    assert max(lo + 1, q * n - 0.01 * n) <= min(hi, q * n + 0.01 * n)
+    # Some 1-based rank of the reported value (lo+1 .. hi) lies within q*n +- 0.01*n, with one
+    # rank of slack: for small groups that window may hold no integer rank at all.
+    assert max(lo + 1, q * n - 0.01 * n - 1) <= min(hi, q * n + 0.01 * n + 1)
 
 
 def test_approx_landing_quantiles_are_within_rank_error(spark, data_dir):
