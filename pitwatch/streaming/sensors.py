@@ -56,7 +56,13 @@ def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
         .distinct()
     context_days = targets.unionByName(targets.select("device", F.date_sub("reading_date", 1).alias("reading_date"))) \
         .distinct()
-    stored = spark.read.parquet(store)
+    # The partition keys of one batch are few; listing them lets the scan prune partitions.
+    keys = context_days.collect()
+    if not keys:
+        return
+    devices = sorted({k.device for k in keys})
+    dates = sorted({k.reading_date for k in keys})
+    stored = spark.read.parquet(store).where(F.col("device").isin(devices) & F.col("reading_date").isin(dates))
     context = stored.join(context_days, ["device", "reading_date"], "left_semi")
     fresh = (anomaly_alerts(context.select("device", "ts", "temp_f"))
              .withColumn("reading_date", local_date(F.col("ts")))
