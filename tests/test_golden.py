@@ -129,3 +129,31 @@ def test_flatten_dirty_payloads(spark):
     assert flat["d"].temp_k == Decimal("270.63")
     reasons = sorted((r.file_name[:1], r.reason) for r in quarantine(files).collect())
     assert reasons == [("e", "bad_json"), ("f", "bad_json"), ("n", "bad_name")]
+
+
+def test_snapshot_objects_on_disk_flatten_like_the_feed(spark, tmp_out):
+    from pitwatch.sources.snapshot_objects import read_snapshot_objects
+    import os
+    # Made-up landed files: two valid objects (one pretty-printed), a truncated one and a note.
+    docs = {"north2021-02-20-12.00.00.250000-Sat.json": _payload(271.35),
+            "south2021-02-20-12.00.00.250000-Sat.json": json.dumps(json.loads(_payload(270.63)), indent=2),
+            "east2021-02-20-12.00.00.250000-Sat.json": _payload(280.0)[:30],
+            "notes-a.txt": "checked feed ok"}
+    os.makedirs(f"{tmp_out}/raw/2021-02-20")
+    for name, text in docs.items():
+        with open(f"{tmp_out}/raw/2021-02-20/{name}", "w") as fh:
+            fh.write(text)
+    feed = read_snapshot_objects(spark, f"{tmp_out}/raw")
+    assert feed.count() == 4
+    flat = {r.site: r.temp_k for r in flatten_snapshots(feed).collect()}
+    assert flat == {"north": Decimal("271.35"), "south": Decimal("270.63")}
+    assert sorted(r.reason for r in quarantine(feed).collect()) == ["bad_json", "bad_name"]
+
+
+def test_align_range_matches_a_request(spark, data_dir):
+    from pitwatch.plans.alignment import align_range, align_requests
+    from pitwatch.sources.tables import read_table
+    req = read_table(spark, data_dir, "range_requests").orderBy("request_id").first()
+    one = align_range(spark, data_dir, req.range_text, req.device)
+    want = align_requests(spark, data_dir).where(F.col("request_id") == req.request_id).drop("request_id")
+    assert sorted(one.collect()) == sorted(want.collect())
