@@ -67,10 +67,22 @@ def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
     fresh = (anomaly_alerts(context.select("device", "ts", "temp_f"))
              .withColumn("reading_date", local_date(F.col("ts")))
              .join(targets, ["device", "reading_date"], "left_semi"))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One marker row per recomputed partition makes the overwrite replace it even when none
+    # of its earlier alerts survive; readers skip markers (null ts).
+    markers = targets.select("device", "reading_date", F.lit(None).cast("timestamp").alias("ts"),
+                             F.lit(None).cast("decimal(5,2)").alias("temp_f"),
+                             F.lit(None).cast("double").alias("baseline_f"), F.lit(None).cast("double").alias("drop_f"))
+    (fresh.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("device", "reading_date").parquet(alerts))
 
 
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame | None:
+    """The alert table without partition markers, or None before the first batch."""
+    from pitwatch.sources.storage import read_parquet_or_none
+    got = read_parquet_or_none(spark, alerts)
+    return None if got is None else got.where(F.col("ts").isNotNull())
+
+
 def watch_anomalies(spark: SparkSession, source: str, glob: str, store: str, alerts: str, checkpoint: str) -> None:
     """Raise alerts as readings stream in; replaying a batch gives the same alert table."""
     writer = feed_stream(spark, source, READINGS_SCHEMA, glob).writeStream.foreachBatch(
@@ -82,8 +94,7 @@ def sensor_anomaly_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Alerts for readings more than 25 degrees F below the probe's preceding five-minute mean."""
     out = run_dir(spark, "sensor_anomaly_alerts")
     watch_anomalies(spark, sf_dir, "sensor_readings.parquet", f"{out}/store", f"{out}/alerts", f"{out}/checkpoint")
-    from pitwatch.sources.storage import read_parquet_or_none
-    got = read_parquet_or_none(spark, f"{out}/alerts")
+    got = read_alerts(spark, f"{out}/alerts")
     cols = ["device", "ts", "temp_f", "baseline_f", "drop_f"]
     if got is None:
         return spark.createDataFrame([], "device string, ts timestamp, temp_f decimal(5,2), "
