@@ -50,7 +50,9 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
     if existing is not None:
         on = [df[k].eqNullSafe(existing[k]) for k in keys]
         new = df.join(existing.select(*keys), on, "left_anti")
-    (new.repartition(*partition_by).write.mode("append").options(**options)
+    # Rebalance lets adaptive execution split a hot partition value over several writers
+    # and merge small ones, so output files stay near the advisory size either way.
+    (new.hint("rebalance", *partition_by).write.mode("append").options(**options)
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
