@@ -174,3 +174,19 @@ def anomaly_alerts(clean: DataFrame, drop_f: float = 25.0, window_s: int = 300,
 def sensor_anomaly_alerts_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All anomaly alerts over the whole readings table (the stream's final result)."""
     return anomaly_alerts(_clean(spark, sf_dir))
+
+
+def session_weather_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per cook session: least-squares slope and R^2 of chamber against outdoor temperature.
+
+    Pairs are the session's clean readings with a non-null interpolated site
+    temperature; a session with fewer than two pairs or constant outdoor
+    temperature has a null slope.
+    """
+    s = _registered_sessions(spark, sf_dir)
+    anchors = site_anchors(flat_snapshots(spark, sf_dir))
+    amb = interpolate(s, anchors, ["site"], "ambient_f").where(F.col("ambient_f").isNotNull())
+    y = F.col("temp_f").cast("double")
+    return amb.groupBy("device", "session_start").agg(
+        F.count("*").alias("n_pairs"), F.regr_slope(y, F.col("ambient_f")).alias("slope_f_per_f"),
+        F.regr_r2(y, F.col("ambient_f")).alias("r2"))

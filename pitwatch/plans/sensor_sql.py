@@ -78,6 +78,11 @@ SELECT device, session_start, count(*) AS n_readings, avg(CAST(temp_f AS DOUBLE)
        avg(CAST(temp_f AS DOUBLE)) - avg(ambient_f) AS delta_f
 FROM amb GROUP BY 1, 2"""
 
+SESSION_WEATHER_SENSITIVITY_SQL = SESSION_AMBIENT_DELTA_SQL.split("\nSELECT device, session_start, count(*)")[0] + """
+SELECT device, session_start, count(*) AS n_pairs,
+       regr_slope(CAST(temp_f AS DOUBLE), ambient_f) AS slope_f_per_f, regr_r2(CAST(temp_f AS DOUBLE), ambient_f) AS r2
+FROM amb WHERE ambient_f IS NOT NULL GROUP BY 1, 2"""
+
 DAILY_COOK_WEATHER_SQL = "WITH w AS (" + SITE_DAILY_WEATHER_SQL + ")," + _CLEAN + """
 SELECT c.device, c.day, c.site, c.n_readings, c.avg_temp_f, w.avg_temp_f AS site_avg_temp_f,
        w.max_wind_speed AS site_max_wind_speed
