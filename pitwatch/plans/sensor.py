@@ -190,3 +190,22 @@ def session_weather_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return amb.groupBy("device", "session_start").agg(
         F.count("*").alias("n_pairs"), F.regr_slope(y, F.col("ambient_f")).alias("slope_f_per_f"),
         F.regr_r2(y, F.col("ambient_f")).alias("r2"))
+
+
+def overlap_conflicts(readings: DataFrame) -> DataFrame:
+    """Instants where a probe's exports disagree: more than one distinct temp_f at one ts.
+
+    Overlapping exports normally repeat a reading exactly; a conflict means the
+    overlap was re-read or re-exported with other values. Rows without ts or
+    temp_f are not readings and are left out.
+    """
+    r = readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
+    return (r.groupBy("device", "ts")
+            .agg(F.count_distinct("export_file").alias("n_exports"), F.count_distinct("temp_f").alias("n_values"),
+                 F.min("temp_f").alias("min_temp_f"), F.max("temp_f").alias("max_temp_f"))
+            .where(F.col("n_values") > 1))
+
+
+def export_overlap_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Instants where a probe's exports carry more than one distinct temp_f."""
+    return overlap_conflicts(_readings(spark, sf_dir))

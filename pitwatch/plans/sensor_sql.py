@@ -116,3 +116,9 @@ SELECT device, export_file, any_value(rs) AS range_start, any_value(re) AS range
        count(*) FILTER (WHERE ts IS NOT NULL AND rs IS NOT NULL AND (ts < rs OR ts > re)) AS n_outside
 FROM (SELECT *, {_export_instant(2)} AS rs, {_export_instant(3)} AS re FROM sensor_readings)
 GROUP BY 1, 2"""
+
+EXPORT_OVERLAP_CONFLICTS_SQL = """
+SELECT device, ts, count(DISTINCT export_file) AS n_exports, count(DISTINCT temp_f) AS n_values,
+       min(temp_f) AS min_temp_f, max(temp_f) AS max_temp_f
+FROM sensor_readings WHERE ts IS NOT NULL AND temp_f IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT temp_f) > 1"""

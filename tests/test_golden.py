@@ -157,3 +157,19 @@ def test_align_range_matches_a_request(spark, data_dir):
     one = align_range(spark, data_dir, req.range_text, req.device)
     want = align_requests(spark, data_dir).where(F.col("request_id") == req.request_id).drop("request_id")
     assert sorted(one.collect()) == sorted(want.collect())
+
+
+def test_overlap_conflicts(spark):
+    from pitwatch.plans.sensor import overlap_conflicts
+    t = dt.datetime(2021, 10, 1, 18, 0)
+    # Made-up export rows: one exact repeat across exports, one conflict, one unused-only difference.
+    rows = [("d", "a.csv", t, Decimal("200.00"), None), ("d", "b.csv", t, Decimal("200.00"), None),
+            ("d", "a.csv", t + dt.timedelta(seconds=5), Decimal("201.00"), None),
+            ("d", "b.csv", t + dt.timedelta(seconds=5), Decimal("203.50"), None),
+            ("d", "a.csv", t + dt.timedelta(seconds=10), Decimal("202.00"), Decimal("1.00")),
+            ("d", "b.csv", t + dt.timedelta(seconds=10), Decimal("202.00"), Decimal("2.00")),
+            ("d", "b.csv", None, Decimal("1.00"), None)]
+    df = spark.createDataFrame(rows, "device string, export_file string, ts timestamp, temp_f decimal(5,2), "
+                                     "unused decimal(5,2)")
+    got = [tuple(r) for r in overlap_conflicts(df).collect()]
+    assert got == [("d", t + dt.timedelta(seconds=5), 2, 2, Decimal("201.00"), Decimal("203.50"))]
