@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pitwatch.functions.names import local_date, with_snapshot_name_parts
 from pitwatch.schemas import FLAT_PAYLOAD, LONG_COLUMNS
 
-FAULT_F = "999.99"
-
 
 def is_json_object(payload: Column) -> Column:
     """True when the text is exactly one JSON object (possibly over many lines)."""
