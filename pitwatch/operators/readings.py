@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The value a probe writes when it faults; it is not a temperature.
 FAULT_F = Decimal("999.99")
 
 

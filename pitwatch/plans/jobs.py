@@ -18,7 +18,7 @@ from pitwatch.operators.flatten import candidates, chosen_copies, flatten_payloa
 from pitwatch.operators.pairing import busiest_pair, pair_on_poll
 from pitwatch.schemas import LONG_COLUMNS, MEASURES, SENSOR_CSV
 from pitwatch.session import run_dir
-from pitwatch.sources.storage import read_current, read_parquet_or_none, write_next_version
+from pitwatch.sources.storage import read_current, read_or_none, write_next_version
 from pitwatch.sources.tables import read_table
 
 # Timestamps in text files keep microseconds and the zone offset.
@@ -31,24 +31,14 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
                     fmt: str = "parquet", schema: T.StructType | None = None, **options: str) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    Keys are compared null-safely; the partition columns are part of the key so
-    the anti-join reads only the partitions the new rows fall in.
+    Key columns are compared null-safely, except the partition columns (never
+    null), which use plain equality so dynamic partition pruning limits the
+    anti-join to the partitions the new rows fall in.
     """
-    spark = df.sparkSession
-    if fmt == "parquet":
-        existing = read_parquet_or_none(spark, path)
-    else:
-        existing = None
-        try:
-            existing = spark.read.schema(schema).options(**options).format(fmt).load(path)
-            existing.limit(1).collect()
-        except Exception as e:  # only a missing folder means "nothing written yet"
-            if "PATH_NOT_FOUND" not in str(e):
-                raise
-            existing = None
+    existing = read_or_none(df.sparkSession, path, fmt, schema, **options)
     new = df
     if existing is not None:
-        on = [df[k].eqNullSafe(existing[k]) for k in keys]
+        on = [df[k] == existing[k] if k in partition_by else df[k].eqNullSafe(existing[k]) for k in keys]
         new = df.join(existing.select(*keys), on, "left_anti")
     # Rebalance lets adaptive execution split a hot partition value over several writers
     # and merge small ones, so output files stay near the advisory size either way.

@@ -23,17 +23,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The Parquet table at ``path``, or None only when the path does not exist."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
+                 **options: str) -> DataFrame | None:
+    """The table at ``path``, or None only when the path does not exist; other errors raise."""
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return reader.parquet(path)
+        return reader.load(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
+def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None only when the path does not exist."""
+    return read_or_none(spark, path, "parquet", schema)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write has committed."""
     if not path_exists(spark, root):
