@@ -27,17 +27,30 @@ TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+# Most partition values an append lists to prune its read of the existing table.
+MAX_LISTED_PARTITIONS = 4096
+
+
 def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: list[str],
-                    fmt: str = "parquet", schema: T.StructType | None = None, **options: str) -> None:
+                    fmt: str = "parquet", schema: T.StructType | None = None, list_partitions: bool = False,
+                    **options: str) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
     Key columns are compared null-safely, except the partition columns (never
-    null), which use plain equality so dynamic partition pruning limits the
-    anti-join to the partitions the new rows fall in.
+    null). Spark does not prune the right side of an anti-join by itself; with
+    ``list_partitions`` (for small micro-batches) the partition values of the
+    new rows are listed, if there are at most ``MAX_LISTED_PARTITIONS``, and
+    the existing table is read only there. Otherwise its key columns are read
+    in full, which costs less than a second pass over a large input.
     """
     existing = read_or_none(df.sparkSession, path, fmt, schema, **options)
     new = df
     if existing is not None:
+        touched = (df.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
+                   if list_partitions else [None] * (MAX_LISTED_PARTITIONS + 1))
+        if len(touched) <= MAX_LISTED_PARTITIONS:
+            for c in partition_by:
+                existing = existing.where(F.col(c).isin(sorted({row[c] for row in touched})))
         on = [df[k] == existing[k] if k in partition_by else df[k].eqNullSafe(existing[k]) for k in keys]
         new = df.join(existing.select(*keys), on, "left_anti")
     # Rebalance lets adaptive execution split a hot partition value over several writers

@@ -87,7 +87,7 @@ def store_readings_batch(batch: DataFrame, devices: DataFrame, store: str) -> Da
             .select("device", "ts", "temp_f", "unused").distinct()
             .join(device_sites(devices), "device")
             .withColumn("reading_date", local_date(F.col("ts"))))
-    append_new_rows(kept, store, READING_KEY, ["reading_date"])
+    append_new_rows(kept, store, READING_KEY, ["reading_date"], list_partitions=True)
     return kept.select("reading_date").distinct()
 
 

@@ -17,7 +17,7 @@ def dedupe_batch(batch: DataFrame, batch_id: int, table: str, quarantine_dir: st
     """Append the batch's readings not yet in the sensor table; null-ts rows to quarantine."""
     good = (batch.where(F.col("ts").isNotNull()).select("device", "ts", "temp_f", "unused").distinct()
             .withColumn("reading_date", local_date(F.col("ts"))))
-    append_new_rows(good, table, SENSOR_COLUMNS, ["device", "reading_date"])
+    append_new_rows(good, table, SENSOR_COLUMNS, ["device", "reading_date"], list_partitions=True)
     batch.where(F.col("ts").isNull()).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
 
@@ -50,7 +50,8 @@ def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
     """
     spark = batch.sparkSession
     new = clean_readings(batch).withColumn("reading_date", local_date(F.col("ts")))
-    append_new_rows(new, store, ["device", "reading_date", "ts", "temp_f"], ["device", "reading_date"])
+    append_new_rows(new, store, ["device", "reading_date", "ts", "temp_f"], ["device", "reading_date"],
+                    list_partitions=True)
     touched = new.select("device", "reading_date").distinct()
     targets = touched.unionByName(touched.select("device", F.date_add("reading_date", 1).alias("reading_date"))) \
         .distinct()

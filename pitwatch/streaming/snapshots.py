@@ -25,7 +25,7 @@ def append_long_batch(batch: DataFrame, batch_id: int, table: str, quarantine_di
     """
     long = flatten_payload(choose_copies(candidates(batch))).select(*LONG_COLUMNS)
     long = long.withColumn("poll_date", local_date(F.col("polled_at")))
-    append_new_rows(long, table, ["poll_date", "site", "polled_at"], ["poll_date"])
+    append_new_rows(long, table, ["poll_date", "site", "polled_at"], ["poll_date"], list_partitions=True)
     quarantine(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
     if progress_dir is not None:
         (batch.agg(F.max("landed_at").alias("landed_at")).write.mode("overwrite")
