@@ -65,11 +65,15 @@ def bracket(points: DataFrame, anchors: DataFrame, keys: list[str], ts: str = "t
     """Add x0, y0 (latest anchor at or before ``ts``) and x1, y1 (earliest at or after).
 
     A point exactly on an anchor has x0 = x1 = ts. Nulls where no such anchor exists.
-    Every point row is kept once, repeats included.
+    Every point row is kept once, repeats included. Points that already carry
+    ``_bucket`` (of the same width) keep it, and with it their partitioning.
+
+    The first/last-anchor summary has one row per key; adaptive execution
+    broadcasts it when small and otherwise splits a hot key's partition.
     """
     pairs = _consecutive(anchors, keys)
     iv = anchor_intervals(anchors, keys, width_s, pairs)
-    p = points.withColumn("_bucket", _bucket(F.col(ts), width_s))
+    p = points if "_bucket" in points.columns else points.withColumn("_bucket", _bucket(F.col(ts), width_s))
     cond = [p[k] == iv[k] for k in keys] + [
         p["_bucket"] == iv["bucket"], p[ts] >= iv["x0"],
         iv["x1"].isNull() | (p[ts] < iv["x1"]),

@@ -16,18 +16,26 @@ def device_sites(devices: DataFrame) -> DataFrame:
     return devices.select("device", F.lower(F.trim("site")).alias("site"))
 
 
-def registered_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def registered_readings(readings: DataFrame, devices: DataFrame, bucket_width_s: int | None = None) -> DataFrame:
     """Readings of registered devices with their site, for alignment.
 
     Whole rows are made distinct on (device, ts, temp_f, unused), so copies that
     differ only in ``unused`` both stay; rows without ts or temp_f are dropped.
     The fault value is kept.
+
+    With ``bucket_width_s`` the rows also get ``_bucket`` (their time bucket)
+    and are hash-partitioned by (site, _bucket) before the de-duplication, so
+    one shuffle serves both the de-duplication and a later join on
+    (site, _bucket); the hot device is spread over its time buckets.
     """
-    kept = (readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
-            .select("device", "ts", "temp_f", "unused")
-            .distinct()
-            .drop("unused"))
-    return kept.join(device_sites(devices), "device")
+    rows = (readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
+            .select("device", "ts", "temp_f", "unused"))
+    if bucket_width_s is None:
+        return rows.distinct().drop("unused").join(device_sites(devices), "device")
+    bucket = F.floor(F.unix_micros("ts") / (bucket_width_s * 1_000_000)).cast("long")
+    placed = (rows.join(device_sites(devices), "device").withColumn("_bucket", bucket)
+              .repartition("site", "_bucket"))
+    return placed.distinct().drop("unused")
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
