@@ -121,3 +121,24 @@ def test_sensor_csv_round_trip_keeps_nulls_and_repeats(spark, tmp_out):
     df = spark.createDataFrame(rows, "export_file string, ts timestamp, temp_f decimal(5,2), unused decimal(5,2)")
     jobs.export_sensor_csv(df, f"{tmp_out}/csv")
     assert _rows(jobs.read_sensor_csv(spark, f"{tmp_out}/csv")) == _rows(df)
+
+
+def test_only_a_missing_path_reads_as_empty(spark, tmp_out):
+    import pytest
+    from pitwatch.sources.storage import read_or_none
+    assert read_or_none(spark, f"{tmp_out}/never-written") is None
+    # A folder holding something that is not Parquet is an error, not an empty table.
+    os.makedirs(f"{tmp_out}/broken")
+    with open(f"{tmp_out}/broken/part-0.parquet", "w") as fh:
+        fh.write("not parquet")
+    with pytest.raises(Exception) as err:
+        read_or_none(spark, f"{tmp_out}/broken").collect()
+    assert "PATH_NOT_FOUND" not in str(err.value)
+
+
+def test_job_folders_live_under_the_checkpoint_folder(spark):
+    from pitwatch.session import run_dir
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    folder = run_dir(spark, "probe")
+    assert folder.removeprefix("file:").startswith(base.removeprefix("file:").rstrip("/"))
+    assert run_dir(spark, "probe") != folder
