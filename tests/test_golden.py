@@ -173,3 +173,26 @@ def test_overlap_conflicts(spark):
                                      "unused decimal(5,2)")
     got = [tuple(r) for r in overlap_conflicts(df).collect()]
     assert got == [("d", t + dt.timedelta(seconds=5), 2, 2, Decimal("201.00"), Decimal("203.50"))]
+
+
+def test_exact_interpolation_matches_fractions(spark):
+    import random
+    from fractions import Fraction
+    from pitwatch.functions.temperature import interpolate_hundredths
+    rng = random.Random(7)
+    cases = []
+    for _ in range(3000):
+        s0 = rng.randint(1_600_000_000, 1_700_000_000)
+        d = rng.choice([1, 2, 3, 7, 60, 61, 3600, 86_400 * 40 + 17])
+        s = s0 + rng.randint(0, d)
+        y0 = Decimal(rng.randint(-30000, 30000)) / 100
+        y1 = Decimal(rng.randint(-30000, 30000)) / 100
+        cases.append((s, s0, s0 + d, y0, y1))
+    df = spark.createDataFrame(cases, "s long, s0 long, s1 long, y0 decimal(7,2), y1 decimal(7,2)")
+    got = df.select("s", "s0", "s1", "y0", "y1", interpolate_hundredths(
+        F.col("s"), F.col("s0"), F.col("s1"), F.col("y0"), F.col("y1")).alias("h")).collect()
+    for r in got:
+        exact = (Fraction(r.y0) + Fraction(r.s - r.s0) * (Fraction(r.y1) - Fraction(r.y0)) / (r.s1 - r.s0)) * 100
+        mag = abs(exact)
+        rounded = int(mag) + (1 if mag - int(mag) >= Fraction(1, 2) else 0)
+        assert r.h == (rounded if exact >= 0 else -rounded), r
