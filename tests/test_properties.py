@@ -142,3 +142,32 @@ def test_job_folders_live_under_the_checkpoint_folder(spark):
     folder = run_dir(spark, "probe")
     assert folder.removeprefix("file:").startswith(base.removeprefix("file:").rstrip("/"))
     assert run_dir(spark, "probe") != folder
+
+
+def test_bracket_matches_brute_force_on_a_hot_key(spark):
+    import bisect
+    import random
+    from pitwatch.operators.asof import bracket
+    rng = random.Random(11)
+    base = dt.datetime(2021, 10, 1)
+    anchors = {"hot": sorted({base + dt.timedelta(seconds=rng.randint(0, 50_000)) for _ in range(60)}
+                             | {base + dt.timedelta(days=3)}),  # a gap spanning thousands of empty buckets
+               "cold": [base + dt.timedelta(seconds=500)]}
+    points = [("hot", base + dt.timedelta(seconds=rng.randint(-600, 300_000), microseconds=rng.randint(0, 999_999)))
+              for _ in range(3000)]
+    points += [("hot", a) for a in anchors["hot"][:5]] * 2          # exact hits, repeated
+    points += [("cold", base), ("cold", base + dt.timedelta(seconds=500)), ("cold", base + dt.timedelta(hours=1)),
+               ("none", base)]                                        # a key without anchors
+    a_rows = [(k, t, Decimal(i)) for k, ts in anchors.items() for i, t in enumerate(ts)]
+    adf = spark.createDataFrame(a_rows, "site string, at timestamp, y decimal(7,2)")
+    pdf = spark.createDataFrame(points, "site string, ts timestamp")
+    got = sorted((r.site, r.ts, r.x0, r.x1) for r in bracket(pdf, adf, ["site"], width_s=60).collect())
+    want = []
+    for k, t in points:
+        ts = anchors.get(k, [])
+        i = bisect.bisect_right(ts, t)
+        x0 = ts[i - 1] if i else None
+        j = bisect.bisect_left(ts, t)
+        x1 = ts[j] if j < len(ts) else None
+        want.append((k, t, x0, x1))
+    assert got == sorted(want)
