@@ -196,3 +196,20 @@ def test_exact_interpolation_matches_fractions(spark):
         mag = abs(exact)
         rounded = int(mag) + (1 if mag - int(mag) >= Fraction(1, 2) else 0)
         assert r.h == (rounded if exact >= 0 else -rounded), r
+
+
+def test_pairing_with_three_sites_and_a_null_temperature(spark):
+    from pitwatch.operators.pairing import complete_poll_sites, pair_on_poll, widen_temperatures
+    t1, t2 = dt.datetime(2021, 10, 1, 12, 0), dt.datetime(2021, 10, 1, 12, 1)
+    flat = spark.createDataFrame(
+        [("b", t1, Decimal("271.00"), 1), ("a", t1, None, 2), ("c", t1, Decimal("275.50"), 3),
+         ("a", t2, Decimal("270.00"), 4)],
+        "site string, polled_at timestamp, temp_k decimal(5,2), observed_at bigint")
+    polls = {r.polled_at: (r.n_sites, r.sites) for r in complete_poll_sites(flat).collect()}
+    assert polls == {t1: (3, ["a", "b", "c"])}
+    wide = {r.polled_at: (r.temp_k_by_site, r.n_sites) for r in widen_temperatures(flat).collect()}
+    assert wide[t1] == ({"a": None, "b": Decimal("271.00"), "c": Decimal("275.50")}, 3)
+    assert wide[t2] == ({"a": Decimal("270.00")}, 1)
+    pairs = pair_on_poll(flat, "a", "c", ("temp_k", "observed_at")).collect()
+    assert [(r.polled_at, r.temp_k_a, r.temp_k_b) for r in pairs] == \
+        [(t1, None, Decimal("275.50"))]
