@@ -213,3 +213,24 @@ def test_pairing_with_three_sites_and_a_null_temperature(spark):
     pairs = pair_on_poll(flat, "a", "c", ("temp_k", "observed_at")).collect()
     assert [(r.polled_at, r.temp_k_a, r.temp_k_b) for r in pairs] == \
         [(t1, None, Decimal("275.50"))]
+
+
+def test_manifest_pairs_take_max_and_min_on_their_own(spark, tmp_out):
+    from pitwatch.plans.lake import file_manifest, pair_files, storage_report
+    t = dt.datetime(2021, 10, 1)
+    stamp = "2021-02-20-12.00.00.250000"
+    rows = [(f"raw/{s}{stamp}-Sat.json", "raw", n, t) for s, n in (("north", 700), ("mid", 710), ("south", 720))]
+    rows += [("raw/north2021-02-20-12.01.30.000000-Sat.json", "raw", 705, t),   # a poll with one file
+             ("raw/notes.txt", "raw", 12, t), ("raw/northExample.json", "raw", 9, t),
+             (f"backfill/east{stamp}-Sat.json", "backfill", 700, t),            # not in the raw zone
+             ("tmp/.hidden", "tmp", 50, t), ("tmp/_SUCCESS", "tmp", 0, t)]
+    spark.createDataFrame(rows, "path string, zone string, size_bytes bigint, modified_at timestamp") \
+        .write.parquet(f"{tmp_out}/lake_objects.parquet")
+    assert file_manifest(spark, tmp_out).count() == 4
+    (p,) = pair_files(spark, tmp_out).collect()
+    assert (p.datetime, p.day, p.n_files) == (stamp, "Sat", 3)
+    assert (p.location_one, p.location_two) == ("south", "mid")
+    assert (p.file_one, p.file_two) == (f"south{stamp}-Sat.json", f"mid{stamp}-Sat.json")
+    report = {r.zone: (r.bytes, r.si, r.iec) for r in storage_report(spark, tmp_out).collect()}
+    assert report["tmp"] == (0, "0 B", "0 B")
+    assert report["raw"] == (2856, "2.86 KB", "2.79 KiB")  # 700 + 710 + 720 + 705 + 12 + 9
