@@ -234,3 +234,21 @@ def test_manifest_pairs_take_max_and_min_on_their_own(spark, tmp_out):
     report = {r.zone: (r.bytes, r.si, r.iec) for r in storage_report(spark, tmp_out).collect()}
     assert report["tmp"] == (0, "0 B", "0 B")
     assert report["raw"] == (2856, "2.86 KB", "2.79 KiB")  # 700 + 710 + 720 + 705 + 12 + 9
+
+
+def test_request_validation_reasons(spark):
+    from pitwatch.plans.alignment import validate_requests
+    devices = spark.createDataFrame([("tq-a-1", "a")], "device string, site string")
+    t = dt.datetime(2021, 11, 20)
+    requests = spark.createDataFrame([
+        (1, "tq-a-1", " 2021.11.09.08.58.16-2021.11.09.16.58.00 ", t),   # spaces around: valid
+        (2, "tq-a-1", "2021.11.09.16.58.00-2021.11.09.08.58.16", t),     # reversed
+        (3, "tq-x-9", "2021.11.09.08.58.16-2021.11.09.16.58.00", t),     # unknown device
+        (4, None, "2021.11.09.08.58.16-2021.11.09.16.58.00", t),         # no device
+        (5, "tq-a-1", "2021.11.09-2021.11.10", t),                       # short form
+        (6, None, "2021.11.31.00.00.00-2021.12.01.00.00.00", t),         # no such date; unparsable wins
+    ], "request_id bigint, device string, range_text string, requested_at timestamp")
+    got = {r.request_id: (r.valid, r.reason, r.start_at is not None) for r in validate_requests(requests, devices).collect()}
+    assert got == {1: (True, None, True), 2: (False, "reversed", True), 3: (False, "unknown_device", True),
+                   4: (False, "unknown_device", True), 5: (False, "unparsable", False),
+                   6: (False, "unparsable", False)}
