@@ -252,3 +252,22 @@ def test_request_validation_reasons(spark):
     assert got == {1: (True, None, True), 2: (False, "reversed", True), 3: (False, "unknown_device", True),
                    4: (False, "unknown_device", True), 5: (False, "unparsable", False),
                    6: (False, "unparsable", False)}
+
+
+def test_landing_keeps_payload_text_byte_for_byte(spark, tmp_out):
+    from pitwatch.plans.jobs import land_raw_snapshots, read_landed
+    t = dt.datetime(2021, 11, 7, 7, 30, 5)
+    # Made-up payloads: pretty-printed, truncated, empty and with non-ASCII text and a tab.
+    payloads = {"north2021-11-07-01.30.00.000000-Sun.json": json.dumps({"a": 1, "b": [1, 2]}, indent=2),
+                "south2021-11-07-01.30.00.000000-Sun.json": '{"reference_time": 16',
+                "east2021-11-07-01.30.00.000000-Sun.json": "",
+                "west2021-11-07-01.30.00.000000-Sun.json": '{"status": "Schnee \\u00fc\tß"}',
+                "notes.txt": "not a snapshot"}
+    files = _feed(spark, [(n, "raw", t, p) for n, p in payloads.items()])
+    land_raw_snapshots(files, f"{tmp_out}/landed")
+    land_raw_snapshots(files, f"{tmp_out}/landed")
+    got = {r.file_name: (r.payload, r.polled_at, r.poll_date) for r in read_landed(spark, f"{tmp_out}/landed").collect()}
+    assert set(got) == set(payloads) - {"notes.txt"}
+    for name, (payload, polled_at, poll_date) in got.items():
+        assert payload == payloads[name]
+        assert polled_at == dt.datetime(2021, 11, 7, 7, 30) and poll_date == dt.date(2021, 11, 7)
