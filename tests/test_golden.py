@@ -271,3 +271,13 @@ def test_landing_keeps_payload_text_byte_for_byte(spark, tmp_out):
     for name, (payload, polled_at, poll_date) in got.items():
         assert payload == payloads[name]
         assert polled_at == dt.datetime(2021, 11, 7, 7, 30) and poll_date == dt.date(2021, 11, 7)
+
+
+def test_fahrenheit_text(spark):
+    from pitwatch.functions.temperature import kelvin_to_fahrenheit_2dp
+    df = spark.createDataFrame([(Decimal("253.00"),), (Decimal("999.99"),), (Decimal("271.35"),), (None,)],
+                               "k decimal(5,2)")
+    f = kelvin_to_fahrenheit_2dp(F.col("k"))
+    got = {r.k: (r.f, r.t) for r in df.select("k", f.alias("f"), F.format_number(f, 2).alias("t")).collect()}
+    assert got == {Decimal("253.00"): (Decimal("-4.27"), "-4.27"), Decimal("999.99"): (Decimal("1340.31"), "1,340.31"),
+                   Decimal("271.35"): (Decimal("28.76"), "28.76"), None: (None, None)}
