@@ -281,3 +281,14 @@ def test_fahrenheit_text(spark):
     got = {r.k: (r.f, r.t) for r in df.select("k", f.alias("f"), F.format_number(f, 2).alias("t")).collect()}
     assert got == {Decimal("253.00"): (Decimal("-4.27"), "-4.27"), Decimal("999.99"): (Decimal("1340.31"), "1,340.31"),
                    Decimal("271.35"): (Decimal("28.76"), "28.76"), None: (None, None)}
+
+
+def test_name_format_round_trip_in_the_repeated_hour(spark):
+    from pitwatch.functions.names import format_snapshot_name
+    first, second = dt.datetime(2021, 11, 7, 7, 30), dt.datetime(2021, 11, 7, 8, 30)   # 01:30 MDT, 01:30 MST
+    df = spark.createDataFrame([("north", first), ("north", second)], "site string, polled_at timestamp")
+    named = df.select("polled_at", format_snapshot_name(F.col("site"), F.col("polled_at")).alias("n"))
+    back = {r.polled_at: (r.n, r.p.polled_at) for r in named.select(
+        "polled_at", "n", parse_snapshot_name(F.col("n")).alias("p")).collect()}
+    assert back[first] == ("north2021-11-07-01.30.00.000000-Sun.json", first)
+    assert back[second] == ("north2021-11-07-01.30.00.000000-Sun.json", first)
