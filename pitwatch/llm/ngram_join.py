@@ -1,11 +1,11 @@
 """Near duplicates: an exact join of word 5-gram sets at a Jaccard similarity of 0.75.
 
 Documents with equal sets are one node. A first round links most near copies:
-nodes that share several minimum hashes are compared with one leader, so a group
+nodes that share several minimum hashes are compared with one leader, so a family
 of thousands costs as many comparisons, not their square. A second round makes the
-result complete: two similar sets always share one of their first quarter of
-n-grams in any global order, so nodes of different components that meet there are
-compared as well. Each comparison runs over a prefix tree of ordered sets.
+result complete: two similar sets always share n-grams in their first quarters in
+any global order, so a node is compared with all families it meets there and is not
+yet linked with. A family's ordered sets stand in prefix trees that queries traverse.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ WORDS = 5
 CLASSES, AGREEING = 8, 2
 #: Frequent n-grams that come last in the global order; the order changes the work, never the result.
 MOST_FREQUENT, LOCAL_REPEATS, COUNTED = 1_000_000, 3, 4_000_000
-#: Nodes compared with a leader in one group.
+#: How much further, as a part of its size, a node looks beyond its first quarter to meet others several times.
+FURTHER = 16
+#: Nodes in one tree.
 GROUP = 256
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -122,8 +125,8 @@ def _node(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
-def frequent_ngrams(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the n-grams that most documents hold, a bounded number of them.
+def frequent_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the n-grams that most documents hold, a bounded number of them, and their counts.
 
     Every task counts its documents' n-grams and passes on those it meets several times.
     """
@@ -149,100 +152,142 @@ def frequent_ngrams(docs: DataFrame) -> np.ndarray:
             yield repeated()
 
     top = (docs.select("text").mapInArrow(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).select("gram").toArrow())
-    return np.sort(top.column("gram").to_numpy().view(np.uint64))
+           .orderBy(F.desc("n"), "gram").limit(MOST_FREQUENT).toArrow())
+    grams, counts = top.column("gram").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(grams)
+    return grams[order], counts[order]
 
 
-def compare(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (a, b: nodes) whose sets are similar.
+def compare(docs: DataFrame, nodes: DataFrame, families: DataFrame, queries: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) of a query's node and a member of the family it names.
 
-    ``nodes`` names one row of ``docs`` for each node (node, doc_id, row_key). A
-    leader ``a`` with many partners is sent to several groups.
+    ``families`` has family and node, ``queries`` node and family, ``nodes`` one row of
+    ``docs`` for each node (node, doc_id, row_key). A large family fills several trees,
+    and its queries visit each of them, so no task holds it whole.
     """
-    pairs = materialize(pairs, "candidates")
-    groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("groups"))
-    dealt = pairs.join(groups, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-    wanted = dealt.select("a", "part", F.lit(1).alias("role"), F.col("b").alias("node")).unionByName(
-        dealt.select("a", "part", F.lit(0).alias("role"), F.col("a").alias("node")).distinct())
-    wanted = materialize(wanted.join(nodes, "node"), "compared")
+    queries = materialize(queries, "queries")
+    asked = families.join(queries.select("family").distinct(), "family")
+    trees = asked.groupBy("family").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("trees"))
+    members = asked.join(trees, "family").select("family", F.pmod(F.xxhash64("node"), "trees").cast("int").alias("tree"), F.lit(0).alias("role"), "node")
+    visits = queries.join(trees, "family").select("family", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(1).alias("role"), "node")
+    wanted = materialize(members.unionByName(visits).join(nodes, "node"), "compared")
     texts = docs.join(wanted, (text_key(docs["text"]) == wanted["row_key"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"]))
-    texts = texts.select("a", "part", "role", "node", docs["text"]).repartition("a", "part").sortWithinPartitions("a", "part", "role", "node")
+    texts = texts.select("family", "tree", "role", "node", docs["text"]).repartition("family", "tree").sortWithinPartitions(
+        "family", "tree", "role", "node")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, leader, tree, links = None, None, None, []
-
-        def answer() -> None:
-            if tree is not None:
-                links.extend((group[0], name) for name in set(tree.like(leader)))
-
+        last, tree = None, PrefixTree()
         for batch in batches:
-            for a, part, role, node, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if (a, part) != group:
-                    answer()
-                    group, leader, tree, last = (a, part), ngrams(text), PrefixTree(), None
-                elif role and node != last:
-                    tree.add(ngrams(text), node)
-                    last = node
+            links = []
+            for family, number, role, node, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if last is None or (family, number) != last[:2]:
+                    tree = PrefixTree()
+                if (family, number, role, node) == last:
+                    continue
+                last, grams = (family, number, role, node), ngrams(text)
+                if role:
+                    links += [(node, name) for name in tree.like(grams) if name != node]
+                else:
+                    tree.add(grams, node)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
-            links.clear()
-        answer()
-        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
     return texts.mapInArrow(join, "a long, b long")
 
 
-def leader_pairs(signed: DataFrame) -> DataFrame:
-    """For each node the leader that most of its minimum hashes name: the lowest node with the same hash."""
-    keys = signed.select("node", F.posexplode("least").alias("class", "gram")).distinct()
-    leaders = keys.groupBy("class", "gram").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+def _counts(grams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each of ``grams`` was counted, 0 for those that are not among the frequent ones."""
+    listed, counts = frequent
+    if not len(listed):
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(listed, grams), len(listed) - 1)
+    return np.where(listed[at] == grams, counts[at], 0)
+
+
+def leaders(signed: DataFrame) -> DataFrame:
+    """node and family: for each node the leader that most of its minimum hashes name.
+
+    Of the nodes with the same hash, the one whose n-grams are the most usual leads:
+    edits bring in new n-grams, so this is the text that the others were copied from.
+    """
+    keys = signed.select("node", "usual", F.posexplode("least").alias("class", "gram")).distinct()
+    leaders = keys.groupBy("class", "gram").agg(F.max_by("node", F.struct("usual", "node")).alias("a"), F.count("*").alias("n")).where("n > 1")
     votes = keys.join(leaders, ["class", "gram"]).where("node <> a").groupBy("node", "a").agg(F.count("*").alias("votes"))
     best = votes.where(F.col("votes") >= AGREEING).groupBy("node").agg(F.min_by("a", F.struct(-F.col("votes"), "a")).alias("a"))
-    return best.select("a", F.col("node").alias("b"))
+    return best.select("node", F.col("a").alias("family"))
 
 
-def crossing_pairs(docs: DataFrame, parts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Pairs of nodes from different components that share an n-gram of their first quarters.
+def _meetings(rows: tuple[np.ndarray, ...]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Queries (node, family, size) from whole groups of rows with one n-gram.
 
-    ``parts`` has node and root for nodes in components of several nodes.
+    Rows (gram, members, family, stray, node, size) are sorted by gram, members and family.
+    A node asks each larger family it meets, and its own if it is a stray there.
+    """
+    gram, members, family, stray, node, size = rows
+    new_gram = np.append(True, gram[1:] != gram[:-1])
+    new_family = new_gram | np.append(True, family[1:] != family[:-1])
+    heads = np.flatnonzero(new_family)
+    kind = np.cumsum(new_family) - 1
+    several = np.diff(np.append(heads, len(gram)))[kind] > 1
+    own = np.flatnonzero(stray & several)
+    yield node[own], family[own], size[own]
+    last = np.append(np.flatnonzero(new_gram[heads])[1:], len(heads)) - 1  # the last family of each n-gram
+    others = last[np.cumsum(new_gram) - 1] - kind
+    edges = np.append(0, np.cumsum(others))
+    start = 0
+    while start < len(gram):
+        stop = max(start + 1, int(np.searchsorted(edges, edges[start] + 500_000, "right")) - 1)
+        n = others[start:stop]
+        who = np.repeat(np.arange(start, stop), n)
+        met = heads[kind[who] + 1 + np.arange(len(who)) - np.repeat(edges[start:stop] - edges[start], n)]
+        low, high = np.minimum(size[who], size[met]), np.maximum(size[who], size[met])
+        fits = (members[met] > 1) | (4 * low >= 3 * high)  # a set's partners have at least 3/4 of its size
+        yield node[who[fits]], family[met[fits]], size[who[fits]]
+        start = stop
+
+
+def crossing_queries(docs: DataFrame, parts: DataFrame, families: DataFrame, frequent: Broadcast) -> DataFrame:
+    """node and family for all nodes that may be similar to a member of another component in that family.
+
+    Two similar sets share an n-gram within their first quarters in any global order,
+    and ``k`` of them if both look ``k - 1`` further; nodes that share fewer with a
+    family are left out. ``parts`` has node and root, ``families`` node and family, both
+    for nodes that are not alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)  # at most MOST_FREQUENT longs
 
-    def quarter(grams: np.ndarray) -> tuple[int, int, np.ndarray]:
-        last = shared.value
-        common = last[np.minimum(np.searchsorted(last, grams), len(last) - 1)] == grams if len(last) else np.zeros(len(grams), bool)
-        ordered = np.concatenate([grams[~common], grams[common]])
-        return _node(grams), len(grams), ordered[:len(grams) - (3 * len(grams) + 3) // 4 + 1 if len(grams) else 0].view(np.int64)
+    def first_part(grams: np.ndarray) -> tuple[int, int, np.ndarray]:
+        common = _counts(grams, frequent.value) > 0
+        ordered, n = np.concatenate([grams[~common], grams[common]]), len(grams)
+        return _node(grams), n, ordered[:n - (3 * n + 3) // 4 + 1 + n // FURTHER if n else 0].view(np.int64)
 
-    first = _per_text(docs.select("text"), quarter, "node long, size int, grams array<bigint>",
+    first = _per_text(docs.select("text"), first_part, "node long, size int, grams array<bigint>",
                       [pa.int64(), pa.int32(), pa.list_(pa.int64())]).where("size > 0").dropDuplicates(["node"])
-    rows = first.join(parts, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "size", F.explode("grams").alias("gram"))
-    rows = rows.select("gram", "node", "root", "size").repartition("gram").sortWithinPartitions("gram")
+    placed = families.join(parts, "node", "left").select("node", "family", F.coalesce("root", "node").alias("root"))
+    main = placed.groupBy("family", "root").agg(F.count("*").alias("n")).groupBy("family").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").cast("int").alias("members"))
+    placed = materialize(placed.join(main, "family").select("node", "family", "members", (F.col("root") != F.col("main")).alias("stray")), "placed")
+    rows = first.join(placed, "node", "left").select(
+        F.explode("grams").alias("gram"), F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("family", "node").alias("family"),
+        F.coalesce("stray", F.lit(False)).alias("stray"), "node", "size")
+    rows = rows.repartition("gram").sortWithinPartitions("gram", "members", "family")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4
+        held = None
         for batch in (*batches, None):
             if batch is not None:
-                held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
-            gram, node, root, size = held
-            edges = np.flatnonzero(np.diff(gram)) + 1
-            done = len(gram) if batch is None else int(edges[-1]) if len(edges) else 0  # the last n-gram may go on
-            starts = np.concatenate([[0], edges[edges < done]]).astype(np.int64)
-            if not done:
+                columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]
+            if held is None or not len(held[0]):
                 continue
-            mixed = np.minimum.reduceat(root[:done], starts) != np.maximum.reduceat(root[:done], starts)
-            ends = np.append(starts[1:], done)
-            for s, e in zip(starts[mixed].tolist(), ends[mixed].tolist()):
-                order = np.argsort(size[s:e], kind="stable") + s
-                sizes = size[order]
-                for i, x in enumerate(order.tolist()):  # partners of at most 4/3 of a set's size
-                    near = order[i + 1:np.searchsorted(sizes, sizes[i] * 4 // 3, "right")]
-                    near = near[root[near] != root[x]]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(node[near], node[x])), pa.array(np.maximum(node[near], node[x]))],
-                                                         names=["a", "b"])
-            held = [h[done:] for h in held]
-
-    return rows.mapInArrow(meet, "a long, b long").distinct()
+            done = len(held[0]) if batch is None else int(np.searchsorted(held[0], held[0][-1]))  # the last n-gram may go on
+            if done:
+                for found in _meetings(tuple(h[:done] for h in held)):
+                    if len(found[0]):
+                        yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["node", "family", "size"])
+                held = [h[done:] for h in held]
+
+    met = rows.mapInArrow(meet, "node long, family long, size int").groupBy("node", "family", "size").agg(F.count("*").alias("shared"))
+    # The partner may have 3/4 of the node's size, and so look less far.
+    return met.where(F.col("shared") > F.floor(F.floor(3 * F.col("size") / 4) / FURTHER)).select("node", "family")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -253,15 +298,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are copies of each other; other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    low = lambda grams: [int(x) for x in _class_minima(grams)]
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs))  # at most MOST_FREQUENT longs
+    sign = lambda grams: (_node(grams), len(grams), float(_counts(grams, frequent.value).mean()) if len(grams) else 0.0, _class_minima(grams))
     signed = materialize(_per_text(
-        docs.select("doc_id", text_key(F.col("text")).alias("row_key"), "text"), lambda g: (_node(g), len(g), low(g)),
-        "node long, n_shingles long, least array<bigint>", [pa.int64(), pa.int64(), pa.list_(pa.int64())]), "signatures")
+        docs.select("doc_id", text_key(F.col("text")).alias("row_key"), "text"), sign,
+        "node long, n_shingles long, usual double, least array<bigint>", [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]), "signatures")
     filled = signed.where("n_shingles > 0")
     nodes = materialize(filled.groupBy("node").agg(F.min(F.struct("doc_id", "row_key")).alias("row")).select("node", "row.*"), "nodes")
-    links = materialize(compare(docs, nodes, leader_pairs(filled)), "near-links")
+    led = leaders(filled)
+    heads = led.select(F.col("family").alias("node")).distinct().join(led, "node", "left_anti")
+    led = materialize(led.unionByName(heads.withColumn("family", F.col("node"))), "families")  # leaders belong to their own family
+    links = materialize(compare(docs, nodes, led, led.select(F.col("family").alias("node"), "family").distinct()), "near-links")
     parts = materialize(connected_components(links), "parts")
-    more = materialize(compare(docs, nodes, crossing_pairs(docs, parts, frequent_ngrams(docs))), "crossing-links")
+    queries = materialize(crossing_queries(docs, parts, led, frequent), "crossing")
+    # Families of one node are named after it.
+    families = led.unionByName(queries.select("family").distinct().join(led.select("family").distinct(), "family", "left_anti")
+                               .select(F.col("family").alias("node"), "family"))
+    more = materialize(compare(docs, nodes, families, queries), "crossing-links")
     roots = materialize(connected_components(links.unionByName(more)), "roots") if not more.isEmpty() else parts
 
     group = F.coalesce("root", "node")
