@@ -11,8 +11,7 @@ import functools
 import json
 import os
 import re
-
-import numpy as np
+import struct
 
 #: White space as the tokenizers' own patterns read it (Unicode's White_Space property).
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -50,11 +49,10 @@ class UnitEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
-    def __missing__(self, key: str) -> bytes:
-        unit = key[1:] if key[0] == _BARE else key if key[0] == "\n" else " " + key
-        [found] = self.tokenizer.encode_batch_fast([unit], add_special_tokens=False)
-        self[key] = ids = np.array(found.ids, dtype="<u4").tobytes()
-        return ids
+    def learn(self, keys: list[str]) -> None:
+        units = [key[1:] if key[0] == _BARE else key if key[0] == "\n" else " " + key for key in keys]
+        for key, found in zip(keys, self.tokenizer.encode_batch_fast(units, add_special_tokens=False)):
+            self[key] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, text: str | None) -> bytes:
         """All ids of ``text``; a null or empty text has none."""
@@ -67,6 +65,8 @@ class UnitEncoder(dict):
         else:
             keys = text.replace("\n", " \n").split(" ")
             keys[0] = _BARE + keys[0]
+        if new := [key for key in set(keys) if key not in self]:
+            self.learn(new)
         return b"".join(map(self.__getitem__, keys))
 
 
