@@ -17,13 +17,13 @@ from pitwatch.session import DENVER
 SNAPSHOT_NAME = (
     r"^([a-z]+)([A-Z_][A-Za-z_]*)?"
     r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{6})"
-    r"-([A-Za-z]{3})\.json$"
+    r"-([A-Za-z]{3})\.json\z"
 )
 
 # Range token of exports and requests: yyyy.MM.dd.HH.mm.ss.
 RANGE_TOKEN = r"[0-9]{4}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}\.[0-9]{2}"
-EXPORT_NAME = rf"^(.*)_({RANGE_TOKEN})-({RANGE_TOKEN})_(.*)\.csv$"
-RANGE_TEXT = rf"^({RANGE_TOKEN})-({RANGE_TOKEN})$"
+EXPORT_NAME = rf"^(.*)_({RANGE_TOKEN})-({RANGE_TOKEN})_(.*)\.csv\z"
+RANGE_TEXT = rf"^({RANGE_TOKEN})-({RANGE_TOKEN})\z"
 
 
 def last_segment(path: Column | str) -> Column:
@@ -42,9 +42,9 @@ def wall_time_to_instant(stamp: Column, tz: str = DENVER) -> Column:
 
     fraction = F.when(F.length(stamp) > 19, F.substring(stamp, 21, 6)).otherwise(F.lit("0"))
     seconds = F.concat(F.substring(stamp, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
-    return F.try_make_timestamp(
+    return F.when(seconds < 60, F.try_make_timestamp(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit(tz),
-    )
+    ))
 
 
 def parse_snapshot_name(name: Column | str, tz: str = DENVER) -> Column:
@@ -95,7 +95,7 @@ def parse_range_text(text: Column, tz: str = DENVER) -> Column:
 
     The text is trimmed first; anything but two tokens joined by one '-' gives nulls.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^\s+|\s+\z", "")
     ok = t.rlike(RANGE_TEXT)
     start = F.when(ok, F.regexp_extract(t, RANGE_TEXT, 1))
     end = F.when(ok, F.regexp_extract(t, RANGE_TEXT, 2))

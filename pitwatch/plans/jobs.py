@@ -27,10 +27,6 @@ TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-# Most partition values an append lists to prune its read of the existing table.
-MAX_LISTED_PARTITIONS = 4096
-
-
 def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: list[str],
                     fmt: str = "parquet", schema: T.StructType | None = None, list_partitions: bool = False,
                     **options: str) -> None:
@@ -39,16 +35,15 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
     Key columns are compared null-safely, except the partition columns (never
     null). Spark does not prune the right side of an anti-join by itself; with
     ``list_partitions`` (for small micro-batches) the partition values of the
-    new rows are listed, if there are at most ``MAX_LISTED_PARTITIONS``, and
-    the existing table is read only there. Otherwise its key columns are read
-    in full, which costs less than a second pass over a large input.
+    new rows are listed and the existing table is read only there. Otherwise its
+    key columns are read in full, which costs less than a second pass over a
+    large input. A table whose first write had no rows counts as empty.
     """
-    existing = read_or_none(df.sparkSession, path, fmt, schema, **options)
+    existing = read_or_none(df.sparkSession, path, fmt, schema or df.schema, **options)
     new = df
     if existing is not None:
-        touched = (df.select(*partition_by).distinct().limit(MAX_LISTED_PARTITIONS + 1).collect()
-                   if list_partitions else [None] * (MAX_LISTED_PARTITIONS + 1))
-        if len(touched) <= MAX_LISTED_PARTITIONS:
+        if list_partitions:
+            touched = df.select(*partition_by).distinct().collect()
             for c in partition_by:
                 existing = existing.where(F.col(c).isin(sorted({row[c] for row in touched})))
         on = [df[k] == existing[k] if k in partition_by else df[k].eqNullSafe(existing[k]) for k in keys]
@@ -60,9 +55,9 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
 
 
 def write_quarantine(files: DataFrame, path: str) -> None:
-    """Replace the quarantine table with the feed's rejected rows and reasons."""
-    (quarantine(files).withColumn("landed_date", F.to_date("landed_at"))
-     .write.mode("overwrite").partitionBy("landed_date").parquet(path))
+    """Add the feed's rejected rows and reasons to the quarantine table; rows of earlier feeds stay."""
+    rejected = quarantine(files).withColumn("landed_date", F.to_date("landed_at"))
+    append_new_rows(rejected, path, [c for c in rejected.columns if c != "landed_date"] + ["landed_date"], ["landed_date"])
 
 
 def write_long_table(files: DataFrame, table: str, quarantine_path: str) -> None:
@@ -226,7 +221,8 @@ def ingest_readings(readings: DataFrame, table: str, quarantine_path: str) -> No
     good = (readings.where(F.col("ts").isNotNull()).select("device", "ts", "temp_f", "unused").distinct()
             .withColumn("reading_date", local_date(F.col("ts"))))
     append_new_rows(good, table, SENSOR_COLUMNS, ["device", "reading_date"])
-    (readings.where(F.col("ts").isNull()).write.mode("overwrite").parquet(quarantine_path))
+    bad = readings.where(F.col("ts").isNull())
+    append_new_rows(bad, quarantine_path, bad.columns, ["device"])
 
 
 def ingest_sensor_exports(spark: SparkSession, sf_dir: str) -> DataFrame:

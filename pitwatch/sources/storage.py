@@ -23,6 +23,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder; a pattern that names nothing itself is not."""
+    if set(path) & set("*?[{"):
+        return False
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_or_none(spark: SparkSession, path: str, fmt: str = "parquet", schema=None,
                  **options: str) -> DataFrame | None:
     """The table at ``path``, or None only when the path does not exist; other errors raise."""

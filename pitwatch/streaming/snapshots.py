@@ -56,13 +56,15 @@ def pair_sites(spark: SparkSession, source: str, glob: str, site_a: str, site_b:
                checkpoint: str, lateness: str = "1 hour") -> None:
     """Pair two sites' snapshots of each poll as they land (stream-stream join on poll time).
 
-    Copies landing more than ``lateness`` after their poll are left to the batch
-    rerun; the watermark on poll time lets Spark drop a partner's state once no
+    Copies landing more than ``lateness`` after their poll, or before it, are left to
+    the batch rerun; the watermark on poll time lets Spark drop a partner's state once no
     on-time partner can still arrive.
     """
     feed = feed_stream(spark, source, FEED_SCHEMA, glob)
     flat = flatten_payload(candidates(feed))
-    on_time = flat.where(F.col("landed_at") <= F.col("polled_at") + F.expr(f"INTERVAL {lateness}"))
+    # A name dated ahead of its landing would move the watermark past polls still to come.
+    late = F.expr(f"INTERVAL {lateness}")
+    on_time = flat.where((F.col("landed_at") <= F.col("polled_at") + late) & (F.col("polled_at") <= F.col("landed_at") + late))
 
     def side(site: str, suffix: str) -> DataFrame:
         rows = (on_time.where(F.col("site") == site).withWatermark("polled_at", lateness)

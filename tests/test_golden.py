@@ -292,3 +292,16 @@ def test_name_format_round_trip_in_the_repeated_hour(spark):
         "polled_at", "n", parse_snapshot_name(F.col("n")).alias("p")).collect()}
     assert back[first] == ("north2021-11-07-01.30.00.000000-Sun.json", first)
     assert back[second] == ("north2021-11-07-01.30.00.000000-Sun.json", first)
+
+
+def test_names_and_ranges_match_as_a_whole(spark):
+    from pyspark.sql import functions as F
+
+    from pitwatch.functions.names import parse_range_text, parse_snapshot_name
+
+    name = "site2021-11-09-10.00.00.000000-Tue.json"
+    names = spark.createDataFrame([(name,), (name + "\n",), (name.replace("00.000000", "60.000000"),)], "n string")
+    assert [r[0] is not None for r in names.select(parse_snapshot_name(F.col("n"))["polled_at"]).collect()] == [True, False, False]
+    span = "2021.11.09.10.00.00-2021.11.09.11.00.00"
+    texts = spark.createDataFrame([(f"\t{span} \n",), (span.replace("11.00.00", "11.00.60"),), (span + "x",)], "t string")
+    assert [r[0] is not None for r in texts.select(parse_range_text(F.col("t"))["start_at"]).collect()] == [True, False, False]
