@@ -112,7 +112,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     spans = materialize(removed_spans(docs), "removed-spans").withColumnsRenamed({"doc_id": "at_id", "row_key": "at_key"})
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (text_key(docs["text"]) == spans["at_key"]), "left")
-    changed = _without(F.when(spans["gone"].isNotNull(), docs["text"]), spans["gone"])
+    # Later filters on the text would run a deterministic function once more below them, in a worker of its own.
+    changed = _without.asNondeterministic()(F.when(spans["gone"].isNotNull(), docs["text"]), spans["gone"])
     text = F.when(spans["gone"].isNull(), docs["text"]).otherwise(changed)
     lines = F.aggregate(F.coalesce(spans["gone"], F.array().cast("array<struct<first: int, end: int>>")),
                         F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])

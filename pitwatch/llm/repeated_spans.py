@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StringType, StructType
+from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from pitwatch.llm.common import documents, materialize, text_key
 
@@ -277,36 +277,42 @@ def cut_spans(data: bytes, spans: list[dict] | np.ndarray | None) -> tuple[bytes
 
 
 @F.pandas_udf(StructType().add("kept", BinaryType()).add("runs", IntegerType()))
-def _cut(data: pd.Series, spans: pd.Series) -> pd.DataFrame:
+def _cut(data: pd.Series, spans: pd.Series, whole: pd.Series) -> pd.DataFrame:
     rows = [(None, None) if s is None else cut_spans(d, s) for d, s in zip(data, spans)]
+    rows = [(k.decode("utf-8", "ignore").encode(), r) if k and w else (k, r) for (k, r), w in zip(rows, whole)]
     return pd.DataFrame({"kept": pd.Series([k for k, _ in rows], dtype=object), "runs": pd.Series([r for _, r in rows], dtype="Int32")})
 
 
-def remove_repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
-    """``docs`` with all columns, and kept (the UTF-8 bytes that remain) and n_spans.
-
-    Matches never cross documents. Null and empty texts have no bytes, and texts of
-    fewer than 400 bytes stay whole. Repeated rows are copies of each other.
-    """
+def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool) -> DataFrame:
+    """``row`` (all columns of ``docs``) and ``cut`` (kept and runs; null fields where nothing repeats)."""
     spans = materialize(repeated_spans(docs.select("doc_id", "text"), shard), "repeated-spans").withColumnsRenamed(
         {"doc_id": "at_id", "row_key": "at_key"})
     joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (text_key(docs["text"])["a"] == spans["at_key"]), "left")
-    data = F.coalesce(docs["text"], F.lit("")).cast("binary")
-    changed = _cut(F.when(spans["spans"].isNotNull(), data), spans["spans"])
-    return joined.select(*(docs[c] for c in docs.columns), F.coalesce(changed["kept"], data).alias("kept"),
-                         F.coalesce(changed["runs"], F.lit(0)).cast("long").alias("n_spans"))
+    data = F.when(spans["spans"].isNotNull(), F.coalesce(docs["text"], F.lit("")).cast("binary"))
+    # Later filters on the result would run a deterministic function once more below them, in a worker of its own.
+    cut = _cut.asNondeterministic()(data, spans["spans"], F.lit(whole_characters))
+    return joined.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), cut.alias("cut"))
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(kept: pd.Series) -> pd.Series:
-    return pd.Series([None if k is None else k.decode("utf-8", "ignore") for k in kept], dtype=object)
+def remove_repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
+    """``docs`` with all columns, and kept (the UTF-8 bytes that remain) and n_spans.
+
+    Matches never cross documents. Null and empty texts have no bytes, and texts of
+    fewer than 400 bytes stay whole. Repeated rows are copies of each other. Columns
+    of ``docs`` that are called kept or n_spans are replaced.
+    """
+    row, cut = F.col("row"), F.col("cut")
+    return _cut_rows(docs, shard, False).select(
+        *(row.getField(c).alias(c) for c in docs.columns if c not in ("kept", "n_spans")),
+        F.coalesce(cut["kept"], row["text"].cast("binary"), F.lit("").cast("binary")).alias("kept"),
+        F.coalesce(cut["runs"], F.lit(0)).cast("long").alias("n_spans"))
 
 
 def texts_without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the same columns and shortened texts; a character that was cut in half goes too."""
-    done = remove_repeated_spans(docs)
-    shortened = _whole_characters(F.when(F.col("n_spans") > 0, F.col("kept")))
-    return done.withColumn("text", F.coalesce(shortened, "text")).drop("kept", "n_spans")
+    row, cut = F.col("row"), F.col("cut")
+    text = F.when(cut["runs"] > 0, cut["kept"].cast("string")).otherwise(row["text"])
+    return _cut_rows(docs, SHARD, True).select(*((text if c == "text" else row.getField(c)).alias(c) for c in docs.columns))
 
 
 def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

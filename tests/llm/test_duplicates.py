@@ -154,3 +154,13 @@ def test_repeated_line_chunks_go_but_for_the_first(spark):
         left = found[i].text.split("\n")
         assert [x for x in left if not x.startswith("shared")] == [x for x in texts[i].split("\n") if not x.startswith("shared")]
         assert found[i].removed_lines > 40 and found[i].removed_lines + len(left) == len(texts[i].split("\n"))
+
+
+def test_characters_that_were_cut_in_half_go_too(spark):
+    from pitwatch.llm.repeated_spans import texts_without_repeats
+
+    # Made-up texts: the shared passage ends with a byte that both "é" and "è" begin with.
+    passage = "".join(f"{i} bridge, " for i in range(60))
+    rows = [(1, f"A {passage}é one", "x"), (2, f"B {passage}è two", "y"), (3, None, "z"), (4, "", None)]
+    got = texts_without_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string"))
+    assert sorted(got.collect()) == [(1, "A one", "x"), (2, "B two", "y"), (3, None, "z"), (4, "", None)]
