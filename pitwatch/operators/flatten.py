@@ -11,14 +11,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwatch.functions.names import local_date, with_snapshot_name_parts
-from pitwatch.schemas import FLAT_PAYLOAD, LONG_COLUMNS
+from pitwatch.schemas import LONG_COLUMNS, PAYLOAD_FIELDS
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the text is exactly one JSON object (possibly over many lines)."""
-    keys = F.json_object_keys(payload)
-    ends_in_brace = F.when(payload.endswith("}"), F.lit(True)).otherwise(payload.rlike(r"\}\s*$"))
-    return F.coalesce(ends_in_brace & keys.isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object (possibly over many lines).
+
+    The parser ignores what follows a complete value. So the text is parsed as the first
+    item of a list that ends with the text's hash: anything after the object breaks the list.
+    """
+    mark = F.xxhash64(payload)
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), mark.cast("string"), F.lit("]")))
+    is_object = payload.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(is_object & (F.try_variant_get(listed, "$[1]", "bigint") == mark), F.lit(False))
+
+
+def typed(doc: Column, path: str, kind: str) -> Column:
+    """The value at ``path`` of a parsed document as ``kind``; null when it is absent or of another JSON type.
+
+    Text is never read as a number, and a number with a fraction is no integer.
+    """
+    found = F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+    fits = {"string": found == "STRING", "int": found == "BIGINT", "bigint": found == "BIGINT"}.get(kind, is_number(found))
+    return F.when(fits, F.try_variant_get(doc, path, kind))
+
+
+def is_number(kind: Column) -> Column:
+    """Whether a type name of ``schema_of_variant`` is that of a JSON number."""
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
 def with_name_parts(files: DataFrame, name_col: str = "file_name") -> DataFrame:
@@ -57,22 +77,8 @@ def choose_copies(cands: DataFrame) -> DataFrame:
 
 def flatten_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the twelve typed measures decoded from the payload text."""
-    p = F.from_json(F.col(payload), FLAT_PAYLOAD)
-    return df.withColumn("_p", p).select(
-        "*",
-        F.col("_p.reference_time").alias("observed_at"),
-        F.col("_p.clouds").alias("clouds"),
-        F.try_element_at(F.col("_p.rain"), F.lit("1h")).alias("rain_1h"),
-        F.try_element_at(F.col("_p.snow"), F.lit("1h")).alias("snow_1h"),
-        F.col("_p.wind.speed").alias("wind_speed"),
-        F.col("_p.wind.deg").alias("wind_deg"),
-        F.col("_p.humidity").alias("humidity"),
-        F.col("_p.pressure.press").alias("pressure"),
-        F.col("_p.temperature.temp").alias("temp_k"),
-        F.col("_p.temperature.feels_like").alias("feels_k"),
-        F.col("_p.visibility_distance").alias("visibility"),
-        F.col("_p.status").alias("status"),
-    ).drop("_p")
+    parsed = df.withColumn("_p", F.try_parse_json(payload))
+    return parsed.select("*", *(typed(F.col("_p"), path, kind).alias(name) for name, (path, kind) in PAYLOAD_FIELDS.items())).drop("_p")
 
 
 def chosen_copies(files: DataFrame) -> DataFrame:

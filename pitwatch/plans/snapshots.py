@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwatch.functions.names import format_snapshot_name as snapshot_name_of
 from pitwatch.functions.names import parse_range_text
 from pitwatch.functions.temperature import kelvin_to_fahrenheit_2dp
 from pitwatch.operators.flatten import (
-    flatten_snapshots, quarantine, rejection_reason, with_name_parts,
+    flatten_snapshots, is_number, quarantine, rejection_reason, typed, with_name_parts,
 )
 from pitwatch.operators.pairing import busiest_pair, complete_poll_sites, pair_on_poll, widen_temperatures
-from pitwatch.schemas import MEASURES, SCAN_PAYLOAD
+from pitwatch.schemas import MEASURES
 from pitwatch.sources.tables import read_table
 
 
@@ -43,31 +43,26 @@ def flatten_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def scan_snapshots_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed rows with parsable names under the nested read schema, flagged when corrupt."""
     judged = rejection_reason(_files(spark, sf_dir)).where(F.col("polled_at").isNotNull())
-    corrupt = F.col("reason").isNotNull()
-    p = F.from_json("payload", SCAN_PAYLOAD)
-    cols = {
-        "clouds": p.clouds, "humidity": p.humidity, "rain": p.rain, "snow": p.snow, "wind": p.wind,
-        "press": p.pressure.press, "temp_k": p.temperature.temp, "visibility": p.visibility_distance,
-    }
-    return judged.select(
-        "file_name", "site", "polled_at",
-        *[F.when(~corrupt, c).alias(name) for name, c in cols.items()],
-        corrupt.alias("corrupt"),
-    )
+    doc = F.col("_p")
+
+    def numbers(path: str) -> Column:
+        entries = F.try_variant_get(doc, path, "map<string,variant>")
+        return F.transform_values(entries, lambda _, v: F.when(
+            is_number(F.schema_of_variant(v)), F.try_variant_get(v, "$", "double")))
+
+    return judged.withColumn("_p", F.when(F.col("reason").isNull(), F.try_parse_json("payload"))).select(
+        "file_name", "site", "polled_at", typed(doc, "$.clouds", "int").alias("clouds"),
+        typed(doc, "$.humidity", "int").alias("humidity"),
+        *(numbers(f"$.{name}").alias(name) for name in ("rain", "snow", "wind")),
+        typed(doc, "$.pressure.press", "int").alias("press"), typed(doc, "$.temperature.temp", "decimal(5,2)").alias("temp_k"),
+        typed(doc, "$.visibility_distance", "int").alias("visibility"), F.col("reason").isNotNull().alias("corrupt"))
 
 
 def hourly_precipitation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One- and three-hour rain and snow of each flattened snapshot; absent amounts stay null."""
-    flat = flat_snapshots(spark, sf_dir, keep=("payload",))
-    m = "map<string,double>"
-    p = F.from_json("payload", f"rain {m}, snow {m}")
-    return flat.select(
-        "site", "polled_at",
-        F.try_element_at(p.rain, F.lit("1h")).alias("rain_1h"),
-        F.try_element_at(p.rain, F.lit("3h")).alias("rain_3h"),
-        F.try_element_at(p.snow, F.lit("1h")).alias("snow_1h"),
-        F.try_element_at(p.snow, F.lit("3h")).alias("snow_3h"),
-    )
+    flat = flat_snapshots(spark, sf_dir, keep=("payload",)).withColumn("_p", F.try_parse_json("payload"))
+    return flat.select("site", "polled_at", *(typed(F.col("_p"), f"$.{kind}['{hours}']", "double").alias(f"{kind}_{hours}")
+                                              for kind in ("rain", "snow") for hours in ("1h", "3h")))
 
 
 def kelvin_to_fahrenheit(spark: SparkSession, sf_dir: str) -> DataFrame:

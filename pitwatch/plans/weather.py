@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwatch.functions.names import local_date
 from pitwatch.functions.temperature import kelvin_to_fahrenheit, seconds_between
 from pitwatch.operators.asof import interpolate, site_anchors
-from pitwatch.operators.flatten import is_json_object, with_name_parts
+from pitwatch.operators.flatten import is_json_object, typed, with_name_parts
 from pitwatch.plans.snapshots import _files, flat_snapshots
 
 
@@ -64,8 +64,7 @@ def approx_distinct_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per site: rows, and approximate distinct observations and payload texts."""
     named = with_name_parts(_files(spark, sf_dir).select("file_name", "payload")).where(
         F.col("site").isNotNull())
-    observed = F.when(is_json_object(F.col("payload")),
-                      F.from_json("payload", "reference_time bigint").reference_time)
+    observed = F.when(is_json_object(F.col("payload")), typed(F.try_parse_json("payload"), "$.reference_time", "bigint"))
     return named.groupBy("site").agg(
         F.count("*").alias("n_rows"),
         F.approx_count_distinct(observed, 0.01).alias("approx_observations"),

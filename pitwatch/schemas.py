@@ -5,47 +5,24 @@ wrong type (including a number with a fraction where an integer is expected)
 reads as null without affecting the rest of the row.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import types as T
-
-_MEASURES = T.MapType(T.StringType(), T.DoubleType())
-
-# Snapshot fields kept by the flattened long table.
-FLAT_PAYLOAD = T.StructType([
-    T.StructField("reference_time", T.LongType()),
-    T.StructField("clouds", T.IntegerType()),
-    T.StructField("rain", _MEASURES),
-    T.StructField("snow", _MEASURES),
-    T.StructField("wind", T.StructType([
-        T.StructField("speed", T.DoubleType()),
-        T.StructField("deg", T.IntegerType()),
-    ])),
-    T.StructField("humidity", T.IntegerType()),
-    T.StructField("pressure", T.StructType([T.StructField("press", T.IntegerType())])),
-    T.StructField("temperature", T.StructType([
-        T.StructField("temp", T.DecimalType(5, 2)),
-        T.StructField("feels_like", T.DecimalType(5, 2)),
-    ])),
-    T.StructField("visibility_distance", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-])
-
-# The nested read schema of the alignment reader: maps keep every numeric entry.
-SCAN_PAYLOAD = T.StructType([
-    T.StructField("clouds", T.IntegerType()),
-    T.StructField("rain", _MEASURES),
-    T.StructField("snow", _MEASURES),
-    T.StructField("wind", _MEASURES),
-    T.StructField("humidity", T.IntegerType()),
-    T.StructField("pressure", T.StructType([T.StructField("press", T.IntegerType())])),
-    T.StructField("temperature", T.StructType([T.StructField("temp", T.DecimalType(5, 2))])),
-    T.StructField("visibility_distance", T.IntegerType()),
-])
+# Measures of the flattened long table: where each stands in the payload, and its type.
+PAYLOAD_FIELDS = {
+    "observed_at": ("$.reference_time", "bigint"),
+    "clouds": ("$.clouds", "int"),
+    "rain_1h": ("$.rain['1h']", "double"),
+    "snow_1h": ("$.snow['1h']", "double"),
+    "wind_speed": ("$.wind.speed", "double"),
+    "wind_deg": ("$.wind.deg", "int"),
+    "humidity": ("$.humidity", "int"),
+    "pressure": ("$.pressure.press", "int"),
+    "temp_k": ("$.temperature.temp", "decimal(5,2)"),
+    "feels_k": ("$.temperature.feels_like", "decimal(5,2)"),
+    "visibility": ("$.visibility_distance", "int"),
+    "status": ("$.status", "string"),
+}
 
 # Columns of the long snapshot table, in order.
-MEASURES = ("observed_at", "clouds", "rain_1h", "snow_1h", "wind_speed", "wind_deg", "humidity",
-            "pressure", "temp_k", "feels_k", "visibility", "status")
+MEASURES = tuple(PAYLOAD_FIELDS)
 LONG_COLUMNS = ("site", "polled_at") + MEASURES
 
 # Positional schema of a probe export CSV.

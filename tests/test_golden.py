@@ -305,3 +305,16 @@ def test_names_and_ranges_match_as_a_whole(spark):
     span = "2021.11.09.10.00.00-2021.11.09.11.00.00"
     texts = spark.createDataFrame([(f"\t{span} \n",), (span.replace("11.00.00", "11.00.60"),), (span + "x",)], "t string")
     assert [r[0] is not None for r in texts.select(parse_range_text(F.col("t"))["start_at"]).collect()] == [True, False, False]
+
+
+def test_json_types_are_kept_apart(spark):
+    # Made-up payloads for the test: what is no single JSON object, and values of the wrong type.
+    t = dt.datetime(2021, 2, 20, 19, 0)
+    name = lambda site: f"{site}2021-02-20-12.00.00.000000-Sat.json"
+    broken = ['{"a":1}{"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":1}] x}', '{"a":1},{"b":2}', "[1]", "3", "", None]
+    odd = _payload("271.35", status=5, wind={"speed": "NaN", "deg": "7"}, rain={"1h": 0.5, "3h": "much"}, clouds=28.0)
+    files = _feed(spark, [(name("x"), "raw", t, b) for b in broken] + [(name("a"), "raw", t, odd + " \n")])
+    assert quarantine(files).count() == len(broken)
+    (row,) = flatten_snapshots(files).collect()
+    assert (row.temp_k, row.status, row.wind_speed, row.wind_deg, row.clouds) == (None,) * 5
+    assert row.rain_1h == 0.5 and str(row.feels_k) == "267.11" and row.humidity == 61
