@@ -9,10 +9,12 @@ from pitwatch.functions.names import format_snapshot_name as snapshot_name_of
 from pitwatch.functions.names import parse_range_text
 from pitwatch.functions.temperature import kelvin_to_fahrenheit_2dp
 from pitwatch.operators.flatten import (
-    flatten_snapshots, is_number, quarantine, rejection_reason, typed, with_name_parts,
+    flatten_snapshots, is_number, rejection_reason, typed, with_name_parts,
 )
 from pitwatch.operators.pairing import busiest_pair, complete_poll_sites, pair_on_poll, widen_temperatures
+from pitwatch.plans.jobs import write_quarantine
 from pitwatch.schemas import MEASURES
+from pitwatch.session import run_dir
 from pitwatch.sources.tables import read_table
 
 
@@ -31,8 +33,12 @@ def parse_snapshot_name(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_bad_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Feed rows a load rejects, with reason bad_name or bad_json."""
-    return quarantine(_files(spark, sf_dir))
+    """Feed rows a load rejects, with reason bad_name or bad_json, written to a quarantine table and read back."""
+    table = f"{run_dir(spark, 'quarantine_bad_snapshots')}/quarantine"
+    write_quarantine(_files(spark, sf_dir), table)
+    # With a schema, a table without rows can be read as well.
+    return spark.read.schema("file_name string, bucket string, landed_at timestamp, reason string").parquet(table).select(
+        "file_name", "bucket", "landed_at", "reason")
 
 
 def flatten_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -318,3 +318,13 @@ def test_json_types_are_kept_apart(spark):
     (row,) = flatten_snapshots(files).collect()
     assert (row.temp_k, row.status, row.wind_speed, row.wind_deg, row.clouds) == (None,) * 5
     assert row.rain_1h == 0.5 and str(row.feels_k) == "267.11" and row.humidity == 61
+
+
+def test_only_new_polls_are_appended(spark, tmp_out):
+    from pitwatch.plans.lake import write_new_polls
+    polls = lambda *minutes: spark.createDataFrame(
+        [(dt.datetime(2021, 10, 1, 12, m), 2, ["a", "b"]) for m in minutes], "polled_at timestamp, n_sites int, sites array<string>")
+    new = [[r.polled_at.minute for r in write_new_polls(polls(*m), f"{tmp_out}/polls").orderBy("polled_at").collect()]
+           for m in ((1, 2), (1, 2), (1, 2, 3))]
+    assert new == [[1, 2], [], [3]]
+    assert spark.read.parquet(f"{tmp_out}/polls").count() == 3
