@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwatch.llm.common import documents, materialize, text_key
+from pitwatch.llm.common import KeyFilter, documents, materialize, text_key
 from pitwatch.llm.components import connected_components
 
 WORDS = 5
@@ -171,7 +171,8 @@ def compare(docs: DataFrame, nodes: DataFrame, families: DataFrame, queries: Dat
     members = asked.join(trees, "family").select("family", F.pmod(F.xxhash64("node"), "trees").cast("int").alias("tree"), F.lit(0).alias("role"), "node")
     visits = queries.join(trees, "family").select("family", F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree"), F.lit(1).alias("role"), "node")
     wanted = materialize(members.unionByName(visits).join(nodes, "node"), "compared")
-    texts = docs.join(wanted, (text_key(docs["text"]) == wanted["row_key"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"]))
+    some = KeyFilter(wanted, wanted["row_key"]["a"]).possible(docs, text_key(docs["text"])["a"])
+    texts = some.join(wanted, (text_key(docs["text"]) == wanted["row_key"]) & docs["doc_id"].eqNullSafe(wanted["doc_id"]))
     texts = texts.select("family", "tree", "role", "node", docs["text"]).repartition("family", "tree").sortWithinPartitions(
         "family", "tree", "role", "node")
 
@@ -336,7 +337,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with one document, the lowest doc_id, for each group of near duplicates."""
     found = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     found = materialize(found.select(F.col("doc_id").alias("gone_id"), F.col("row_key").alias("gone_key")).distinct(), "near-copies")
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["gone_id"]) & (text_key(docs["text"]) == found["gone_key"]), "left_anti")
+    listed, key = KeyFilter(found, found["gone_key"]["a"]), text_key(docs["text"])
+    some = listed.possible(docs, key["a"]).join(found, docs["doc_id"].eqNullSafe(found["gone_id"]) & (key == found["gone_key"]), "left_anti")
+    return some.union(listed.unlisted(docs, key["a"]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
