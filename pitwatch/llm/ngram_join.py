@@ -50,7 +50,8 @@ def ngrams(text: str | None) -> np.ndarray:
     for i in range(width):
         mixed = (mixed ^ hashes[i:i + n]) * _A
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed * _B)
+    mixed = np.sort(mixed * _B)
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def similar(overlap: int, a: int, b: int) -> bool:
