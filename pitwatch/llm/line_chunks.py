@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitwatch.llm.common import documents, materialize, text_key
+from pitwatch.llm.common import KeyFilter, documents, materialize, text_key
 
 #: Lines that the rolling hash sees; a chunk ends where it is divisible by EVERY.
 REACH, EVERY = 2, 4
@@ -111,13 +111,16 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     A text that loses all its lines becomes empty.
     """
     spans = materialize(removed_spans(docs), "removed-spans").withColumnsRenamed({"doc_id": "at_id", "row_key": "at_key"})
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (text_key(docs["text"]) == spans["at_key"]), "left")
+    listed, key = KeyFilter(spans, spans["at_key"]["a"]), text_key(docs["text"])
+    # Only texts that may lose lines are sent to where their spans are.
+    joined = listed.possible(docs, key["a"]).join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (key == spans["at_key"]), "left")
     # Later filters on the text would run a deterministic function once more below them, in a worker of its own.
     changed = _without.asNondeterministic()(F.when(spans["gone"].isNotNull(), docs["text"]), spans["gone"])
     text = F.when(spans["gone"].isNull(), docs["text"]).otherwise(changed)
     lines = F.aggregate(F.coalesce(spans["gone"], F.array().cast("array<struct<first: int, end: int>>")),
                         F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
-    return joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns), lines.alias("removed_lines"))
+    done = joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns), lines.alias("removed_lines"))
+    return done.union(listed.unlisted(docs, key["a"]).select(*(docs[c] for c in docs.columns), F.lit(0).cast("long")))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
