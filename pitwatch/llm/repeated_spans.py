@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
-from pitwatch.llm.common import documents, materialize, text_key
+from pitwatch.llm.common import KeyFilter, documents, materialize, text_key
 
 WINDOW, ANCHOR = 400, 128
 #: Bytes hashed at a time; also the longest stretch of one text whose places fit the packed minimum.
@@ -199,7 +199,8 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
     listed = open_runs.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("anchor", "first", "n", "copies", "shards")).alias("runs"))
     listed = materialize(listed, "open-runs")
     key = text_key(docs["text"])["a"]
-    texts = docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & (key == listed["row_key"])).select(
+    some = KeyFilter(listed, listed["row_key"]).possible(docs, key)
+    texts = some.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]) & (key == listed["row_key"])).select(
         listed["doc_id"], listed["row_key"], F.explode("runs").alias("run"), docs["text"].cast("binary").alias("data"))
     # The stretch is cut out before anything is sent on.
     texts = texts.select("doc_id", "row_key", "run.*", F.substring("data", F.col("run.first").cast("int") + 1,
@@ -287,11 +288,15 @@ def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``cut`` (kept and runs; null fields where nothing repeats)."""
     spans = materialize(repeated_spans(docs.select("doc_id", "text"), shard), "repeated-spans").withColumnsRenamed(
         {"doc_id": "at_id", "row_key": "at_key"})
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (text_key(docs["text"])["a"] == spans["at_key"]), "left")
+    listed, key = KeyFilter(spans, spans["at_key"]), text_key(docs["text"])["a"]
+    # Only texts that may hold repeats are sent to where their spans are.
+    joined = listed.possible(docs, key).join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (key == spans["at_key"]), "left")
     data = F.when(spans["spans"].isNotNull(), F.coalesce(docs["text"], F.lit("")).cast("binary"))
     # Later filters on the result would run a deterministic function once more below them, in a worker of its own.
     cut = _cut.asNondeterministic()(data, spans["spans"], F.lit(whole_characters))
-    return joined.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), cut.alias("cut"))
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    whole = listed.unlisted(docs, key).select(row, F.lit(None).cast(_cut.returnType).alias("cut"))
+    return joined.select(row, cut.alias("cut")).union(whole)
 
 
 def remove_repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:

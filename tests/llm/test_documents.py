@@ -110,3 +110,15 @@ def test_cutoffs_follow_each_group(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == {r[0] for r in rows} - {300}
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_key_filter_keeps_every_listed_key(spark):
+    from pitwatch.llm.common import KeyFilter
+
+    rows = spark.range(5000).withColumns({"place": F.lit("x"), "key": F.xxhash64("id")})
+    listed = KeyFilter(rows.where("id % 7 = 0"), F.col("key"))
+    possible, others = (f(rows, rows["key"]) for f in (listed.possible, listed.unlisted))
+    assert possible.columns == rows.columns
+    assert possible.where("id % 7 = 0").count() == 715 and possible.count() < 740
+    assert possible.count() + others.count() == 5000
+    assert KeyFilter(rows.limit(0), F.col("key")).unlisted(rows, rows["key"]).count() == 5000
