@@ -80,13 +80,19 @@ def wide_rows(flat: DataFrame, site_a: str, site_b: str) -> DataFrame:
 
 
 def write_wide_table(files: DataFrame, table: str, quarantine_path: str,
-                     site_a: str | None = None, site_b: str | None = None) -> None:
-    """Pair two sites' snapshots into the wide table, skipping polls already written."""
+                     site_a: str | None = None, site_b: str | None = None) -> str:
+    """Pair two sites' snapshots into the wide table, skipping polls already written.
+
+    By default these are the feed's busiest pair, which can change as it grows. Each
+    pair has a partition of its own, so pairs never mix; its folder is returned.
+    """
     flat = flatten_payload(chosen_copies(files)).select(*LONG_COLUMNS)
     if site_a is None or site_b is None:
         site_a, site_b = busiest_pair(flat)
-    append_new_rows(wide_rows(flat, site_a, site_b), table, ["poll_date", "polled_at"], ["poll_date"])
+    folder = f"{table}/site_a={site_a}/site_b={site_b}"
+    append_new_rows(wide_rows(flat, site_a, site_b), folder, ["poll_date", "polled_at"], ["poll_date"])
     write_quarantine(files, quarantine_path)
+    return folder
 
 
 WIDE_COLUMNS = ["polled_at"] + [f"{m}_{s}" for s in ("a", "b") for m in MEASURES]
@@ -95,8 +101,8 @@ WIDE_COLUMNS = ["polled_at"] + [f"{m}_{s}" for s in ("a", "b") for m in MEASURES
 def snapshots_to_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One wide row per complete poll of the busiest site pair, written and read back."""
     out = run_dir(spark, "snapshots_to_wide")
-    write_wide_table(read_table(spark, sf_dir, "snapshot_files"), f"{out}/wide", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/wide").select(*WIDE_COLUMNS)
+    folder = write_wide_table(read_table(spark, sf_dir, "snapshot_files"), f"{out}/wide", f"{out}/quarantine")
+    return spark.read.parquet(folder).select(*WIDE_COLUMNS)
 
 
 def scan_long_table(spark: SparkSession, table: str, day: dt.date) -> DataFrame:

@@ -15,10 +15,10 @@ UTC = dt.timezone.utc
 
 
 def _payload(kelvin, **extra):
-    doc = {"reference_time": 1613807068, "clouds": 28, "rain": {}, "snow": {},
-           "wind": {"speed": 1.88, "deg": 200}, "humidity": 61, "pressure": {"press": 1016, "sea_level": None},
-           "temperature": {"temp": kelvin, "feels_like": 267.11}, "status": "Clouds",
-           "visibility_distance": 10000}
+    doc = {"reference_time": 1613806500, "clouds": 37, "rain": {}, "snow": {},
+           "wind": {"speed": 3.15, "deg": 145}, "humidity": 54, "pressure": {"press": 1009, "sea_level": None},
+           "temperature": {"temp": kelvin, "feels_like": 274.22}, "status": "Clouds",
+           "visibility_distance": 8500}
     doc.update(extra)
     return json.dumps(doc)
 
@@ -105,8 +105,8 @@ def test_range_text(spark):
 def test_flatten_dirty_payloads(spark):
     # Made-up payloads for the test, one per kind of dirt.
     t = dt.datetime(2021, 2, 20, 19, 0)
-    good = _payload(271.35, rain={"1h": 0.25})
-    pretty = json.dumps(json.loads(_payload(270.63)), indent=2)
+    good = _payload(281.45, rain={"1h": 0.25})
+    pretty = json.dumps(json.loads(_payload(277.91)), indent=2)
     rows = [
         ("a2021-02-20-12.00.00.000000-Sat.json", "raw", t, good),
         ("b2021-02-20-12.00.00.000000-Sat.json", "raw", t, _payload(270.0, humidity=64.5, rain={"3h": 1.0},
@@ -122,11 +122,11 @@ def test_flatten_dirty_payloads(spark):
     files = _feed(spark, rows)
     flat = {r.site: r for r in flatten_snapshots(files).collect()}
     assert set(flat) == {"a", "b", "c", "d"}
-    assert flat["a"].rain_1h == 0.25 and flat["a"].temp_k == Decimal("271.35")
+    assert flat["a"].rain_1h == 0.25 and flat["a"].temp_k == Decimal("281.45")
     assert flat["b"].humidity is None and flat["b"].rain_1h is None and flat["b"].wind_deg is None
-    assert flat["b"].wind_speed == 2.0 and flat["b"].clouds == 28
+    assert flat["b"].wind_speed == 2.0 and flat["b"].clouds == 37
     assert flat["c"].wind_speed is None and flat["c"].visibility is None
-    assert flat["d"].temp_k == Decimal("270.63")
+    assert flat["d"].temp_k == Decimal("277.91")
     reasons = sorted((r.file_name[:1], r.reason) for r in quarantine(files).collect())
     assert reasons == [("e", "bad_json"), ("f", "bad_json"), ("n", "bad_name")]
 
@@ -135,8 +135,8 @@ def test_snapshot_objects_on_disk_flatten_like_the_feed(spark, tmp_out):
     from pitwatch.sources.snapshot_objects import read_snapshot_objects
     import os
     # Made-up landed files: two valid objects (one pretty-printed), a truncated one and a note.
-    docs = {"north2021-02-20-12.00.00.250000-Sat.json": _payload(271.35),
-            "south2021-02-20-12.00.00.250000-Sat.json": json.dumps(json.loads(_payload(270.63)), indent=2),
+    docs = {"north2021-02-20-12.00.00.250000-Sat.json": _payload(281.45),
+            "south2021-02-20-12.00.00.250000-Sat.json": json.dumps(json.loads(_payload(277.91)), indent=2),
             "east2021-02-20-12.00.00.250000-Sat.json": _payload(280.0)[:30],
             "notes-a.txt": "checked feed ok"}
     os.makedirs(f"{tmp_out}/raw/2021-02-20")
@@ -146,7 +146,7 @@ def test_snapshot_objects_on_disk_flatten_like_the_feed(spark, tmp_out):
     feed = read_snapshot_objects(spark, f"{tmp_out}/raw")
     assert feed.count() == 4
     flat = {r.site: r.temp_k for r in flatten_snapshots(feed).collect()}
-    assert flat == {"north": Decimal("271.35"), "south": Decimal("270.63")}
+    assert flat == {"north": Decimal("281.45"), "south": Decimal("277.91")}
     assert sorted(r.reason for r in quarantine(feed).collect()) == ["bad_json", "bad_name"]
 
 
@@ -275,12 +275,12 @@ def test_landing_keeps_payload_text_byte_for_byte(spark, tmp_out):
 
 def test_fahrenheit_text(spark):
     from pitwatch.functions.temperature import kelvin_to_fahrenheit_2dp
-    df = spark.createDataFrame([(Decimal("253.00"),), (Decimal("999.99"),), (Decimal("271.35"),), (None,)],
+    df = spark.createDataFrame([(Decimal("253.00"),), (Decimal("999.99"),), (Decimal("281.45"),), (None,)],
                                "k decimal(5,2)")
     f = kelvin_to_fahrenheit_2dp(F.col("k"))
     got = {r.k: (r.f, r.t) for r in df.select("k", f.alias("f"), F.format_number(f, 2).alias("t")).collect()}
     assert got == {Decimal("253.00"): (Decimal("-4.27"), "-4.27"), Decimal("999.99"): (Decimal("1340.31"), "1,340.31"),
-                   Decimal("271.35"): (Decimal("28.76"), "28.76"), None: (None, None)}
+                   Decimal("281.45"): (Decimal("46.94"), "46.94"), None: (None, None)}
 
 
 def test_name_format_round_trip_in_the_repeated_hour(spark):
@@ -312,12 +312,12 @@ def test_json_types_are_kept_apart(spark):
     t = dt.datetime(2021, 2, 20, 19, 0)
     name = lambda site: f"{site}2021-02-20-12.00.00.000000-Sat.json"
     broken = ['{"a":1}{"b":2}', '{"a":1} junk}', "{'a':1}", '{"a":1}] x}', '{"a":1},{"b":2}', "[1]", "3", "", None]
-    odd = _payload("271.35", status=5, wind={"speed": "NaN", "deg": "7"}, rain={"1h": 0.5, "3h": "much"}, clouds=28.0)
+    odd = _payload("281.45", status=5, wind={"speed": "NaN", "deg": "7"}, rain={"1h": 0.5, "3h": "much"}, clouds=28.0)
     files = _feed(spark, [(name("x"), "raw", t, b) for b in broken] + [(name("a"), "raw", t, odd + " \n")])
     assert quarantine(files).count() == len(broken)
     (row,) = flatten_snapshots(files).collect()
     assert (row.temp_k, row.status, row.wind_speed, row.wind_deg, row.clouds) == (None,) * 5
-    assert row.rain_1h == 0.5 and str(row.feels_k) == "267.11" and row.humidity == 61
+    assert row.rain_1h == 0.5 and str(row.feels_k) == "274.22" and row.humidity == 54
 
 
 def test_only_new_polls_are_appended(spark, tmp_out):
@@ -328,3 +328,20 @@ def test_only_new_polls_are_appended(spark, tmp_out):
            for m in ((1, 2), (1, 2), (1, 2, 3))]
     assert new == [[1, 2], [], [3]]
     assert spark.read.parquet(f"{tmp_out}/polls").count() == 3
+
+
+def test_wide_table_keeps_site_pairs_apart(spark, tmp_out):
+    from pitwatch.plans.jobs import write_wide_table
+
+    # Made-up feed: a and b share two polls at first, then b and c share more.
+    def landed(minute, *sites):
+        t = _t(12, minute, 0)
+        return [(f"{s}{t:%Y-%m-%d-%H.%M.%S.%f}-Sat.json", "raw", t, _payload(280.0 + ord(s))) for s in sites]
+
+    first = landed(0, "a", "b") + landed(1, "a", "b")
+    grown = first + [row for m in (2, 3, 4) for row in landed(m, "b", "c")]
+    folders = [write_wide_table(_feed(spark, rows), f"{tmp_out}/wide", f"{tmp_out}/rejected") for rows in (first, grown, grown)]
+    tables = [[(r.polled_at.minute, r.temp_k_a, r.temp_k_b) for r in spark.read.parquet(f).orderBy("polled_at").collect()] for f in folders]
+    kelvin = {s: Decimal(280 + ord(s)) for s in "abc"}
+    assert tables[0] == [(m, kelvin["a"], kelvin["b"]) for m in (0, 1)]
+    assert tables[1] == tables[2] == [(m, kelvin["b"], kelvin["c"]) for m in (2, 3, 4)]
