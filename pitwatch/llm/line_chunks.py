@@ -1,17 +1,17 @@
 """Removing passages of several lines that the corpus holds more than once.
 
-Line breaks alone do not give comparable passages: one inserted line would shift
-all that follow. So a rolling hash over the hashes of neighbouring lines chooses
-where a chunk ends, and equal passages are cut alike wherever they stand. Chunks
-of at least two lines are counted over all documents, compared byte for byte, and
-removed everywhere but at their first place.
+Line numbers alone do not give comparable passages: one inserted line would shift
+all that follow. So every two neighbouring lines form a chunk, and a chunk ends at
+every line; a passage of any length is found by its chunks, line by line, wherever
+it stands. Chunks are counted over all documents, compared byte for byte, and
+removed everywhere but at their first place. So every line that goes stands in an
+earlier place that keeps it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -21,48 +21,32 @@ from pyspark.sql.types import StringType
 
 from pitwatch.llm.common import KeyFilter, documents, materialize, text_key
 
-#: Lines that the rolling hash sees; a chunk ends where it is divisible by EVERY.
-REACH, EVERY = 2, 4
-#: Lines that a chunk has at least, but for a document's last.
-LEAST = 2
-_FACTOR = 0x9E3779B97F4A7C15
-
-
-def chunk_ends(lines: list[str]) -> list[int]:
-    """The line numbers after which chunks end, the last line's included."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines), np.uint64, len(lines))
-    rolled = hashes.copy()
-    for back in range(1, min(REACH, len(lines))):
-        rolled[back:] += hashes[:-back] * np.uint64(pow(_FACTOR, back, 1 << 64))
-    rolled ^= rolled >> np.uint64(32)
-    ends, last = [], 0
-    for i in np.flatnonzero(rolled % np.uint64(EVERY) == 0).tolist():
-        if i + 1 - last >= LEAST:
-            ends.append(i + 1)
-            last = i + 1
-    if last < len(lines):
-        ends.append(len(lines))
-    return ends
+
+def chunk_ends(lines: list[str]) -> dict[int, int]:
+    """The line numbers after which chunks end, each with the number of the chunk's first line.
+
+    Blank lines do not count as lines of a passage; those between two others belong to the chunk.
+    """
+    filled = [i for i, x in enumerate(lines) if x and not x.isspace()]
+    return {last + 1: first for first, last in zip(filled, filled[1:])}
 
 
 def line_chunks(docs: DataFrame, texts: bool) -> DataFrame:
-    """One row for each chunk of at least two lines: doc_id, row_key, its lines from ``first`` to before
+    """One row for each chunk: doc_id, row_key, its lines from ``first`` to before
     ``end``, digest and, if ``texts``, the chunk itself."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, first, end, digest, chunks = [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                lines, start = text.split("\n"), 0
-                for stop in chunk_ends(lines):
-                    if stop - start >= LEAST:
-                        chunk = "\n".join(lines[start:stop]).encode()
-                        rows.append(i)
-                        first.append(start)
-                        end.append(stop)
-                        digest.append(xxhash.xxh3_128_digest(chunk))
-                        chunks.append(chunk if texts else None)
-                    start = stop
+                lines = text.split("\n")
+                for stop, start in chunk_ends(lines).items():
+                    chunk = "\n".join(lines[start:stop]).encode()
+                    rows.append(i)
+                    first.append(start)
+                    end.append(stop)
+                    digest.append(xxhash.xxh3_128_digest(chunk))
+                    chunks.append(chunk if texts else None)
             keys = batch.select(["doc_id", "row_key"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*keys.columns, pa.array(first, pa.int32()), pa.array(end, pa.int32()),
@@ -74,13 +58,16 @@ def line_chunks(docs: DataFrame, texts: bool) -> DataFrame:
                                   "row_key struct<a: long, b: long>, first int, end int, digest binary, chunk binary")
 
 
-def repeated_chunks(chunks: DataFrame) -> DataFrame:
+def repeated_chunks(docs: DataFrame) -> DataFrame:
     """digest and first place of every chunk that stands at several places.
 
+    Digests are counted first, so that only chunks that may be repeated are shuffled.
     Grouping by the chunk's bytes compares them; equal chunks of one task are summed
     up before the shuffle. A digest that two different chunks share is left out.
     """
-    place = F.struct("doc_id", "row_key", "first")
+    key, place = F.xxhash64("digest"), F.struct("doc_id", "row_key", "first", "end")
+    counted = line_chunks(docs, texts=False).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1")
+    chunks = KeyFilter(counted, key).possible(line_chunks(docs, texts=True), key)
     return (chunks.groupBy("digest", "chunk").agg(F.count("*").alias("n"), F.min(place).alias("place"))
             .groupBy("digest").agg(F.count("*").alias("texts"), F.max("n").alias("n"), F.min("place").alias("place"))
             .where("texts = 1 AND n > 1").select("digest", "place"))
@@ -97,10 +84,13 @@ def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
 
 def removed_spans(docs: DataFrame) -> DataFrame:
     """doc_id, row_key and the line spans to remove, for each document that loses any."""
-    repeated = materialize(repeated_chunks(line_chunks(docs, texts=True)), "repeated-chunks")
-    here = F.struct("doc_id", "row_key", "first")
-    return (line_chunks(docs, texts=False).drop("chunk").join(repeated, "digest").where(~here.eqNullSafe(F.col("place")))
-            .groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", "end")).alias("gone")))
+    repeated = materialize(repeated_chunks(docs), "repeated-chunks")
+    here, place = F.struct("doc_id", "row_key", "first", "end"), F.col("place")
+    same_text = F.col("doc_id").eqNullSafe(place["doc_id"]) & (F.col("row_key") == place["row_key"])
+    # A line that is repeated on the spot makes chunks that overlap their own first place, which stays whole.
+    start = F.when(same_text, F.greatest("first", place["end"])).otherwise(F.col("first"))
+    return (line_chunks(docs, texts=False).drop("chunk").join(repeated, "digest").where(~here.eqNullSafe(place))
+            .groupBy("doc_id", "row_key").agg(F.collect_set(F.struct(start.alias("first"), "end")).alias("gone")))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
@@ -117,8 +107,8 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     # Later filters on the text would run a deterministic function once more below them, in a worker of its own.
     changed = _without.asNondeterministic()(F.when(spans["gone"].isNotNull(), docs["text"]), spans["gone"])
     text = F.when(spans["gone"].isNull(), docs["text"]).otherwise(changed)
-    lines = F.aggregate(F.coalesce(spans["gone"], F.array().cast("array<struct<first: int, end: int>>")),
-                        F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    numbers = F.flatten(F.transform(spans["gone"], lambda s: F.sequence(s["first"], s["end"] - 1)))
+    lines = F.when(spans["gone"].isNull(), F.lit(0)).otherwise(F.size(F.array_distinct(numbers))).cast("long")
     done = joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns), lines.alias("removed_lines"))
     return done.union(listed.unlisted(docs, key["a"]).select(*(docs[c] for c in docs.columns), F.lit(0).cast("long")))
 

@@ -156,6 +156,21 @@ def test_repeated_line_chunks_go_but_for_the_first(spark):
         assert found[i].removed_lines > 40 and found[i].removed_lines + len(left) == len(texts[i].split("\n"))
 
 
+def test_shared_passages_of_few_lines_go_whole(spark):
+    rows = []
+    for n in range(2, 11):
+        for copy in range(4):
+            own = [f"own {n} {copy} {j}" for j in range(6)]
+            rows.append((10 * n + copy, "\n".join(own[:copy + 1] + [f"shared {n} {j}" for j in range(n)] + own[copy + 1:])))
+    rows += [(200, "a\n\nb\nx"), (201, "y\na\n\nb"), (202, "one line\n\nz"), (203, "one line\n\nw"), (204, "q\nq\nq\nq")]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in line_chunks.remove_repeated_chunks(frame(spark, rows)).collect()}
+    for i, text in rows[:36]:
+        left = [x for x in text.split("\n") if i % 10 == 0 or x.startswith("own")]
+        assert found[i] == ("\n".join(left), 0 if i % 10 == 0 else i // 10)
+    assert {i: found[i] for i in range(200, 205)} == {
+        200: (rows[36][1], 0), 201: ("y", 3), 202: (rows[38][1], 0), 203: (rows[39][1], 0), 204: ("q\nq", 2)}
+
+
 def test_characters_that_were_cut_in_half_go_too(spark):
     from pitwatch.llm.repeated_spans import texts_without_repeats
 
