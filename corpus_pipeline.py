@@ -40,8 +40,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def span_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that are found more than once."""
-    return _refreshed(texts_without_repeats(docs))
+    """Cut long strings that stand in an earlier place as well."""
+    return _refreshed(texts_without_repeats(docs, first_stays=True))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

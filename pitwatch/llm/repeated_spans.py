@@ -6,7 +6,8 @@ hash; equal windows name equal anchors. So only stretches around anchors that oc
 several times can hold repeats. Equal stretches are settled by digests. The others
 are dealt to shards by anchor, where a suffix array finds the windows they share;
 an anchor with very many stretches fills several shards, whose remaining windows
-are merged by digest.
+are merged by digest. Each repeated window is marked as its string's first place or
+a later one, so a caller can cut all copies or leave the first.
 """
 
 from __future__ import annotations
@@ -157,10 +158,10 @@ def _runs(docs: DataFrame) -> DataFrame:
 
 
 def _meetings(runs: DataFrame, shard: int) -> DataFrame:
-    """The runs whose anchor occurs again, with ``copies`` (of the whole stretch) and ``shards``.
+    """The runs whose anchor occurs again, with ``copies`` (of the whole stretch), ``shards`` and ``stays``.
 
-    Runs with copies are settled. ``shards`` is set for one run of each different
-    stretch of an anchor that has several; these are compared further.
+    ``stays`` marks the first place of each different stretch. ``shards`` is set for
+    those of an anchor that has several; these are compared further, all others are settled.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,16 +185,17 @@ def _meetings(runs: DataFrame, shard: int) -> DataFrame:
             shards = np.where(kind & (kinds > 1), -(-kinds // shard), 0).astype(np.int64)
             keep = np.flatnonzero((copies > 1) | (shards > 0))
             table = held.slice(0, done).take(pa.array(keep)).append_column("copies", pa.array(copies[keep])).append_column(
-                "shards", pa.array(shards[keep]))
+                "shards", pa.array(shards[keep])).append_column("stays", pa.array(kind[keep]))
             yield from table.combine_chunks().to_batches()
             held = held.slice(done)
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in runs.schema)
-    return runs.repartition("anchor").sortWithinPartitions("anchor", "stretch").mapInArrow(settle, f"{schema}, copies long, shards long")
+    return runs.repartition("anchor").sortWithinPartitions("anchor", "stretch", "doc_id", "row_key", "first").mapInArrow(
+        settle, f"{schema}, copies long, shards long, stays boolean")
 
 
 def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
-    """doc_id, row_key, first and n for windows that different stretches share."""
+    """doc_id, row_key, first, n and ``stays`` (whether it is the first place) for the repeated windows of ``open_runs``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     run = "struct<anchor: long, first: long, n: long, copies: long, shards: long>"
     listed = open_runs.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("anchor", "first", "n", "copies", "shards")).alias("runs"))
@@ -212,28 +214,28 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
         held, size, last = [], 0, None
 
         def found() -> pa.RecordBatch:
-            stretches, windows = [r["data"] for r in held], [r["n"] for r in held]
-            again, number = repeated_windows(stretches, windows)
-            out, at, told = [], 0, set()
+            held.sort(key=lambda r: (r["doc_id"] is not None, r["doc_id"], r["row_key"], r["first"]))
+            again, number = repeated_windows([r["data"] for r in held], [r["n"] for r in held])
+            lowest = np.zeros(len(number), bool)
+            lowest[np.unique(number, return_index=True)[1]] = True
+            out, at = [], 0
             for r in held:
-                flags = again[at:at + r["n"]]
-                if r["copies"] == 1:  # else all its windows are known to be repeated
+                here = slice(at, at + r["n"])
+                repeated, stays = again[here] | (r["copies"] > 1), lowest[here]
+                sent = stays & (r["shards"] > 1)  # other shards may hold earlier places: each different window once
+                for first in (False, True):
+                    flags = repeated & (stays == first) & ~sent
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
-                    out += [(r["doc_id"], r["row_key"], r["first"] + a, b - a, None) for a, b in edges.reshape(-1, 2).tolist()]
-                if r["shards"] > 1:  # what other shards have to know: each different window once
-                    for i, x in enumerate(number[at:at + r["n"]].tolist()):
-                        if x not in told:
-                            told.add(x)
-                            own = r["copies"] == 1 and not flags[i]
-                            out.append((r["doc_id"] if own else None, r["row_key"] if own else None, r["first"] + i, int(own),
-                                        xxhash.xxh3_128_digest(r["data"][i:i + WINDOW])))
+                    out += [(r["doc_id"], r["row_key"], r["first"] + a, b - a, first, None) for a, b in edges.reshape(-1, 2).tolist()]
+                out += [(r["doc_id"], r["row_key"], r["first"] + i, 1, bool(repeated[i]), xxhash.xxh3_128_digest(r["data"][i:i + WINDOW]))
+                        for i in np.flatnonzero(sent).tolist()]
                 at += r["n"]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 5, types)],
-                                              names=["doc_id", "row_key", "first", "n", "digest"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)],
+                                              names=["doc_id", "row_key", "first", "n", "stays", "digest"])
 
         types = None
         for batch in batches:
-            types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
             for r in batch.to_pylist():
                 if size >= SORTED and (r["anchor"], r["shard"]) != last:
                     yield found()
@@ -244,22 +246,25 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
         if held:
             yield found()
 
-    spans = materialize(dealt.mapInArrow(search, f"doc_id {kind}, row_key long, first long, n long, digest binary"), "shared-windows")
-    sent = spans.where("digest IS NOT NULL")
-    again = sent.groupBy("digest").agg(F.count("*").alias("shards")).where("shards > 1")
-    across = sent.where("n = 1").join(again, "digest", "left_semi")
-    return spans.where("digest IS NULL").unionByName(across).drop("digest")
+    spans = materialize(dealt.mapInArrow(search, f"doc_id {kind}, row_key long, first long, n long, stays boolean, digest binary"),
+                        "shared-windows")
+    sent, place = spans.where("digest IS NOT NULL"), F.struct("doc_id", "row_key", "first")
+    # In these rows ``stays`` tells whether the window is repeated in its own shard.
+    again = sent.groupBy("digest").agg(F.count("*").alias("shards"), F.max("stays").alias("repeated"), F.min(place).alias("lowest"))
+    across = sent.join(again.where("shards > 1 OR repeated"), "digest").withColumn("stays", place.eqNullSafe(F.col("lowest")))
+    return spans.where("digest IS NULL").drop("digest").unionByName(across.select("doc_id", "row_key", "first", "n", "stays"))
 
 
 def repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
-    """doc_id, row_key and the list of window runs to remove, for every document that has any.
+    """doc_id, row_key and the list of repeated window runs, for every document that has any.
 
+    A run that ``stays`` holds the first places of its strings, by doc_id, text digest and offset.
     ``shard`` is how many stretches of one anchor are compared in one task.
     """
     met = materialize(_meetings(_runs(docs), shard), "met-runs")
-    spans = met.where("copies > 1").select("doc_id", "row_key", "first", "n").unionByName(
+    spans = met.where("shards = 0").select("doc_id", "row_key", "first", "n", "stays").unionByName(
         _shared_windows(docs, met.where("shards > 0")))
-    return spans.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
+    return spans.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", "n", "stays")).alias("spans"))
 
 
 def cut_spans(data: bytes, spans: list[dict] | np.ndarray | None) -> tuple[bytes, int]:
@@ -277,14 +282,25 @@ def cut_spans(data: bytes, spans: list[dict] | np.ndarray | None) -> tuple[bytes
     return b"".join(kept) + data[at:], runs
 
 
+def cut_later_places(data: bytes, spans: list[dict] | np.ndarray) -> tuple[bytes, int]:
+    """As ``cut_spans``, but the first place of each string stays whole, and so does every character that is not all in the cut."""
+    gone = np.zeros(len(data), bool)
+    for s in sorted(spans, key=lambda s: s["stays"]):
+        gone[s["first"]:s["first"] + s["n"] + WINDOW - 1] = not s["stays"]
+    codes = np.frombuffer(data, np.uint8)
+    starts = np.flatnonzero(codes & 0xC0 != 0x80)
+    gone = np.repeat(np.logical_and.reduceat(gone, starts), np.diff(np.append(starts, len(data))))
+    return codes[~gone].tobytes(), int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+
+
 @F.pandas_udf(StructType().add("kept", BinaryType()).add("runs", IntegerType()))
-def _cut(data: pd.Series, spans: pd.Series, whole: pd.Series) -> pd.DataFrame:
-    rows = [(None, None) if s is None else cut_spans(d, s) for d, s in zip(data, spans)]
+def _cut(data: pd.Series, spans: pd.Series, whole: pd.Series, first_stays: pd.Series) -> pd.DataFrame:
+    rows = [(None, None) if s is None else cut_later_places(d, s) if f else cut_spans(d, s) for d, s, f in zip(data, spans, first_stays)]
     rows = [(k.decode("utf-8", "ignore").encode(), r) if k and w else (k, r) for (k, r), w in zip(rows, whole)]
     return pd.DataFrame({"kept": pd.Series([k for k, _ in rows], dtype=object), "runs": pd.Series([r for _, r in rows], dtype="Int32")})
 
 
-def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool) -> DataFrame:
+def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool, first_stays: bool = False) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``cut`` (kept and runs; null fields where nothing repeats)."""
     spans = materialize(repeated_spans(docs.select("doc_id", "text"), shard), "repeated-spans").withColumnsRenamed(
         {"doc_id": "at_id", "row_key": "at_key"})
@@ -293,7 +309,7 @@ def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool) -> DataFrame:
     joined = listed.possible(docs, key).join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (key == spans["at_key"]), "left")
     data = F.when(spans["spans"].isNotNull(), F.coalesce(docs["text"], F.lit("")).cast("binary"))
     # Later filters on the result would run a deterministic function once more below them, in a worker of its own.
-    cut = _cut.asNondeterministic()(data, spans["spans"], F.lit(whole_characters))
+    cut = _cut.asNondeterministic()(data, spans["spans"], F.lit(whole_characters), F.lit(first_stays))
     row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
     whole = listed.unlisted(docs, key).select(row, F.lit(None).cast(_cut.returnType).alias("cut"))
     return joined.select(row, cut.alias("cut")).union(whole)
@@ -313,11 +329,16 @@ def remove_repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
         F.coalesce(cut["runs"], F.lit(0)).cast("long").alias("n_spans"))
 
 
-def texts_without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with the same columns and shortened texts; a character that was cut in half goes too."""
+def texts_without_repeats(docs: DataFrame, first_stays: bool = False, shard: int = SHARD) -> DataFrame:
+    """``docs`` with the same columns and shortened texts.
+
+    All copies of a repeated string go, and so does a character that was cut in half. With
+    ``first_stays`` the first place of each string and characters cut in half stay whole,
+    so nothing is lost that no other place holds.
+    """
     row, cut = F.col("row"), F.col("cut")
     text = F.when(cut["runs"] > 0, cut["kept"].cast("string")).otherwise(row["text"])
-    return _cut_rows(docs, SHARD, True).select(*((text if c == "text" else row.getField(c)).alias(c) for c in docs.columns))
+    return _cut_rows(docs, shard, True, first_stays).select(*((text if c == "text" else row.getField(c)).alias(c) for c in docs.columns))
 
 
 def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

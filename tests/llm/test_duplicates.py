@@ -128,6 +128,43 @@ def test_repeated_spans_equal_brute_force(spark):
             "doc_id", "n_spans", F.sha2("kept", 256).alias("digest")).collect()} == without_repeats(rows)
 
 
+def without_later_places(rows, width=400):
+    texts = {i: (t or "").encode() for i, t in rows}
+    places = collections.defaultdict(list)
+    for i in sorted(texts):
+        for p in range(len(texts[i]) - width + 1):
+            places[texts[i][p:p + width]].append((i, p))
+    gone = {i: np.zeros(len(b), bool) for i, b in texts.items()}
+    for found in places.values():
+        for i, p in found[1:]:
+            gone[i][p:p + width] = True
+    for (i, p), *others in places.values():
+        if others:
+            gone[i][p:p + width] = False
+    left = {}
+    for i, t in rows:
+        ends = np.cumsum([len(c.encode()) for c in t or ""]).tolist()
+        left[i] = t and "".join(c for c, a, b in zip(t, [0, *ends], ends) if not gone[i][a:b].all())
+    return left
+
+
+def test_first_places_of_repeated_strings_stay(spark):
+    rows = passages(4)
+    expected = without_later_places(rows)
+    for shard in (repeated_spans.SHARD, 3):
+        done = repeated_spans.texts_without_repeats(frame(spark, rows), first_stays=True, shard=shard)
+        assert {r.doc_id: r.text for r in done.collect()} == expected
+
+
+def test_pipeline_leaves_a_shared_string_in_one_document(spark):
+    import corpus_pipeline
+
+    quoted = " ".join(f"word{i}" for i in range(90))
+    docs = frame(spark, [(1, quoted), (2, f"before {quoted}, after"), (3, f"{quoted}. End")]).withColumn("n_chars", F.length("text"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.span_dedup(spark, docs, "").collect()}
+    assert found == {1: quoted, 2: "before , after", 3: ". End"}
+
+
 def test_repeated_spans_keep_columns_and_whole_characters(spark):
     shared = "é" + "b" * 500
     docs = frame(spark, [(1, "x" + shared), (2, "yé"[0] + "é"[:0] + shared[1:]), (None, None)]).withColumn("first", F.lit("z"))
