@@ -29,6 +29,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job wrote itself and no longer needs."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def text_key(*columns: Column) -> Column:
     """A 128-bit digest of the columns' values, as a struct of two longs; nulls have digests too."""
     nulls = [F.isnull(c) for c in columns]
