@@ -16,13 +16,12 @@ from pyspark.sql import types as T
 from pitwatch.functions.names import local_date
 from pitwatch.operators.flatten import candidates, chosen_copies, flatten_payload, quarantine, with_poll_date
 from pitwatch.operators.pairing import busiest_pair, pair_on_poll
-from pitwatch.schemas import LONG_COLUMNS, MEASURES, SENSOR_CSV
+from pitwatch.schemas import LONG_COLUMNS, MEASURES
 from pitwatch.session import run_dir
+from pitwatch.sources.plain_files import TEXT_TIMESTAMP, read_exports, write_exports
 from pitwatch.sources.storage import read_current, read_or_none, write_next_version
 from pitwatch.sources.tables import read_table
 
-# Timestamps in text files keep microseconds and the zone offset.
-TEXT_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Compaction target: one file per poll date unless it would exceed this many bytes.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -238,23 +237,10 @@ def ingest_sensor_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sensor").select(*SENSOR_COLUMNS)
 
 
-def export_sensor_csv(readings: DataFrame, folder: str) -> None:
-    """Write one headed CSV per export, in a folder named by the export file."""
-    rows = readings.select(F.col("ts").alias("when"), F.col("temp_f").alias("smokerTempDegF"), "unused",
-                           "export_file")
-    (rows.repartition("export_file").write.mode("errorifexists").partitionBy("export_file")
-     .option("header", True).option("timestampFormat", TEXT_TIMESTAMP).csv(folder))
-
-
-def read_sensor_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read probe exports under the fixed positional schema, with the export's name attached."""
-    return (spark.read.schema(SENSOR_CSV + ", export_file string").option("header", True)
-            .option("timestampFormat", TEXT_TIMESTAMP).option("enforceSchema", True).csv(folder)
-            .select("export_file", F.col("when").alias("ts"), F.col("smokerTempDegF").alias("temp_f"), "unused"))
-
-
 def scan_sensor_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Probe exports written out as CSV and read back without loss."""
+    """Probe exports written out as CSV files of their own names and read back without loss."""
     out = run_dir(spark, "scan_sensor_csv")
-    export_sensor_csv(read_table(spark, sf_dir, "sensor_readings"), f"{out}/csv")
-    return read_sensor_csv(spark, f"{out}/csv")
+    # Rows of a table keep their order by file and place in it.
+    readings = read_table(spark, sf_dir, "sensor_readings").select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("line"))
+    write_exports(readings, f"{out}/csv")
+    return read_exports(spark, f"{out}/csv").select("export_file", "ts", "temp_f", "unused")

@@ -11,6 +11,7 @@ from pitwatch.operators.flatten import flatten_snapshots
 from pitwatch.operators.readings import registered_readings
 from pitwatch.operators.series import with_previous, with_session_start
 from pitwatch.plans import jobs
+from pitwatch.sources import plain_files
 from pitwatch.sources.tables import read_table
 from tests.oracle import normalize
 
@@ -119,8 +120,10 @@ def test_sensor_csv_round_trip_keeps_nulls_and_repeats(spark, tmp_out):
              Decimal("200.10"), None),
             ("b_x.csv", None, None, Decimal("1.00")), ("b_x.csv", dt.datetime(2021, 10, 1, 6, 0, 5), None, None)]
     df = spark.createDataFrame(rows, "export_file string, ts timestamp, temp_f decimal(5,2), unused decimal(5,2)")
-    jobs.export_sensor_csv(df, f"{tmp_out}/csv")
-    assert _rows(jobs.read_sensor_csv(spark, f"{tmp_out}/csv")) == _rows(df)
+    assert plain_files.write_exports(df, f"{tmp_out}/csv") == 2
+    assert _rows(plain_files.read_exports(spark, f"{tmp_out}/csv").select(*df.columns)) == _rows(df)
+    with open(f"{tmp_out}/csv/b_x.csv") as file:
+        assert file.read() == "when,smokerTempDegF,unused\n,,1.00\n2021-10-01T06:00:05.000000Z,,\n"
 
 
 def test_only_a_missing_path_reads_as_empty(spark, tmp_out):
