@@ -1,12 +1,12 @@
 """As-of lookups and linear interpolation between sparse anchors.
 
-A series of anchors (key, at, y) is turned into half-open intervals
-[x0, x1) between consecutive anchors. Each interval is listed under every
-fixed-width time bucket it overlaps, so a point finds its interval with an
-equi-join on (key, bucket) plus a range condition: no window or sort runs over
-the dense points, and a hot key is spread over its time buckets. Points before
-the first or after the last anchor of their key fall back to a one-row-per-key
-summary. Gaps of any length are bridged.
+A series of anchors (key, at, y) is turned into half-open intervals [x0, x1) between
+consecutive anchors, open at both ends of the series. Time is cut into buckets of fixed
+width. Each interval is listed in the bucket in which it starts, and every bucket that holds
+points also gets the interval that is under way when it begins. A point then finds its
+interval with an equi-join on (key, bucket) plus a range condition: no window or sort runs
+over the dense points, and a hot key is spread over its time buckets. What is carried from
+bucket to bucket has one row per occupied bucket, so gaps of any length are bridged.
 """
 
 from __future__ import annotations
@@ -30,68 +30,57 @@ def site_anchors(flat: DataFrame) -> DataFrame:
                     kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y")))
 
 
-def _consecutive(anchors: DataFrame, keys: list[str]) -> DataFrame:
-    """Each anchor with the next one of its key: x0, y0, x1, y1 (x1 null for the last)."""
+def _intervals(anchors: DataFrame, keys: list[str], width_s: int) -> DataFrame:
+    """Every interval of each key with the bucket ``_b`` in which it starts.
+
+    The first interval of a key starts before all buckets and has no x0; the last has no x1.
+    """
     w = Window.partitionBy(*keys).orderBy("at")
-    return anchors.select(*keys, F.col("at").alias("x0"), F.col("y").alias("y0"),
-                          F.lead("at").over(w).alias("x1"), F.lead("y").over(w).alias("y1"),
+    ends = anchors.select(*keys, "at", "y", F.lead("at").over(w).alias("next_at"), F.lead("y").over(w).alias("next_y"),
                           F.lag("at").over(w).isNull().alias("is_first"))
+    none = F.lit(None)
+    own = F.struct(_bucket(F.col("at"), width_s).alias("_b"), F.col("at").alias("x0"), F.col("y").alias("y0"),
+                   F.col("next_at").alias("x1"), F.col("next_y").alias("y1"))
+    opening = F.struct(F.lit(-2**63).cast("long").alias("_b"), none.cast("timestamp").alias("x0"), none.cast(anchors.schema["y"].dataType).alias("y0"),
+                       F.col("at").alias("x1"), F.col("y").alias("y1"))
+    return ends.select(*keys, F.explode(F.when(F.col("is_first"), F.array(opening, own)).otherwise(F.array(own))).alias("i")).select(*keys, "i.*")
 
 
-def anchor_intervals(anchors: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS,
-                     pairs: DataFrame | None = None) -> DataFrame:
-    """Intervals [x0, x1) between consecutive anchors per key, one row per overlapped bucket.
+def carried_intervals(anchors: DataFrame, occupied: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The intervals that points of each (key, ``_b``) can lie in: keys, _b, x0, y0, x1 and y1.
 
-    ``anchors`` has ``keys``, ``at`` and ``y`` with one row per (keys, at). The
-    last anchor of a key opens an interval with null x1 in its own bucket.
+    ``anchors`` has ``keys``, ``at`` and ``y`` with one row per (keys, at); ``occupied`` has
+    the buckets that hold points, once each. Intervals of one bucket do not overlap.
     """
-    iv = (pairs if pairs is not None else _consecutive(anchors, keys)).drop("is_first")
-    first = _bucket(F.col("x0"), width_s)
-    last = F.when(F.col("x1").isNull(), first).otherwise(
-        _bucket(F.col("x1") - F.expr("INTERVAL 1 MICROSECOND"), width_s))
-    return iv.withColumn("bucket", F.explode(F.sequence(first, last)))
-
-
-def anchor_bounds(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """First and last anchor of each key (one row per key), from the consecutive-anchor table."""
-    ends = pairs.where(F.col("is_first") | F.col("x1").isNull())
-    return (ends.groupBy(*keys)
-            .agg(F.min_by(F.struct(F.col("x0").alias("at"), F.col("y0").alias("y")), "x0").alias("first"),
-                 F.max_by(F.struct(F.col("x0").alias("at"), F.col("y0").alias("y")), "x0").alias("last")))
+    starts = _intervals(anchors, keys, width_s).select(*keys, "_b", F.struct("x0", "y0", "x1", "y1").alias("i"))
+    rows = starts.unionByName(occupied.select(*keys, "_b"), allowMissingColumns=True)
+    # An occupied bucket comes before the intervals that start in it, so it gets the latest earlier one.
+    under_way = Window.partitionBy(*keys).orderBy("_b", F.col("i").isNotNull(), "i.x0").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*keys, "_b", F.last("i", ignorenulls=True).over(under_way).alias("i")).where("i is not null").select(*keys, "_b", "i.*")
 
 
 def bracket(points: DataFrame, anchors: DataFrame, keys: list[str], ts: str = "ts",
-            width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+            width_s: int = DEFAULT_BUCKET_SECONDS, occupied: DataFrame | None = None) -> DataFrame:
     """Add x0, y0 (latest anchor at or before ``ts``) and x1, y1 (earliest at or after).
 
     A point exactly on an anchor has x0 = x1 = ts. Nulls where no such anchor exists.
     Every point row is kept once, repeats included. Points that already carry
     ``_bucket`` (of the same width) keep it, and with it their partitioning.
 
-    The first/last-anchor summary has one row per key; adaptive execution
-    broadcasts it when small and otherwise splits a hot key's partition.
+    ``occupied`` names the (keys, ``_b``) that hold points. Callers that can tell more cheaply
+    than from ``points`` pass it; buckets without points do no harm, and buckets whose points
+    all lie on anchors can be left out.
     """
-    pairs = _consecutive(anchors, keys)
-    iv = anchor_intervals(anchors, keys, width_s, pairs)
     p = points if "_bucket" in points.columns else points.withColumn("_bucket", _bucket(F.col(ts), width_s))
+    if occupied is None:
+        occupied = p.select(*keys, F.col("_bucket").alias("_b")).distinct()
+    iv = carried_intervals(anchors, occupied, keys, width_s)
     cond = [p[k] == iv[k] for k in keys] + [
-        p["_bucket"] == iv["bucket"], p[ts] >= iv["x0"],
-        iv["x1"].isNull() | (p[ts] < iv["x1"]),
-    ]
-    matched = p.join(iv, cond, "left").select(p["*"], iv["x0"], iv["y0"], iv["x1"], iv["y1"])
-    bounds = anchor_bounds(pairs, keys)
-    joined = matched.join(bounds, keys, "left")
-    hit = F.col("x0").isNotNull()
-    before = F.col("first.at") > F.col(ts)
-    after = F.col("last.at") < F.col(ts)
-    exact = hit & (F.col("x0") == F.col(ts))
-    return joined.select(
-        *[c for c in matched.columns if c not in ("_bucket", "x0", "y0", "x1", "y1")],
-        F.when(hit, F.col("x0")).when(after, F.col("last.at")).alias("x0"),
-        F.when(hit, F.col("y0")).when(after, F.col("last.y")).alias("y0"),
-        F.when(exact, F.col("x0")).when(hit, F.col("x1")).when(before, F.col("first.at")).alias("x1"),
-        F.when(exact, F.col("y0")).when(hit, F.col("y1")).when(before, F.col("first.y")).alias("y1"),
-    )
+        p["_bucket"] == iv["_b"], iv["x0"].isNull() | (p[ts] >= iv["x0"]), iv["x1"].isNull() | (p[ts] < iv["x1"])]
+    exact = F.coalesce(iv["x0"] == p[ts], F.lit(False))
+    return p.join(iv, cond, "left").select(
+        *[p[c] for c in p.columns if c != "_bucket"], iv["x0"], iv["y0"],
+        F.when(exact, iv["x0"]).otherwise(iv["x1"]).alias("x1"), F.when(exact, iv["y0"]).otherwise(iv["y1"]).alias("y1"))
 
 
 def interpolated(ts: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
@@ -109,8 +98,8 @@ def interpolated(ts: Column, x0: Column, y0: Column, x1: Column, y1: Column) ->
 
 
 def interpolate(points: DataFrame, anchors: DataFrame, keys: list[str], out: str, ts: str = "ts",
-                width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                width_s: int = DEFAULT_BUCKET_SECONDS, occupied: DataFrame | None = None) -> DataFrame:
     """Add column ``out``: the anchors' value linearly interpolated at ``ts``."""
-    b = bracket(points, anchors, keys, ts, width_s)
+    b = bracket(points, anchors, keys, ts, width_s, occupied)
     return b.withColumn(out, interpolated(F.col(ts), F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))) \
         .drop("x0", "y0", "x1", "y1")

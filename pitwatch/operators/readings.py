@@ -38,6 +38,13 @@ def registered_readings(readings: DataFrame, devices: DataFrame, bucket_width_s:
     return placed.distinct().drop("unused")
 
 
+def occupied_buckets(readings: DataFrame, devices: DataFrame, width_s: int) -> DataFrame:
+    """Each (site, ``_b``) with readings of a registered device; summed up by device before anything is shuffled."""
+    bucket = F.floor(F.unix_micros("ts") / (width_s * 1_000_000)).cast("long")
+    seen = readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull()).select("device", bucket.alias("_b")).distinct()
+    return seen.join(device_sites(devices), "device").select("site", "_b").distinct()
+
+
 def clean_readings(readings: DataFrame) -> DataFrame:
     """Readings with ts and temp_f, without the fault value, distinct on (device, ts, temp_f)."""
     return (readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull()

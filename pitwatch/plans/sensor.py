@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwatch.functions.names import export_range, local_date
 from pitwatch.functions.temperature import seconds_between
-from pitwatch.operators.asof import interpolate, site_anchors
-from pitwatch.operators.readings import FAULT_F, clean_readings, device_sites, stitch_exports as stitch
+from pitwatch.operators.asof import DEFAULT_BUCKET_SECONDS, interpolate, site_anchors
+from pitwatch.operators.readings import FAULT_F, clean_readings, device_sites, occupied_buckets, stitch_exports as stitch
 from pitwatch.operators.series import trailing_mean, with_previous, with_session_start
 from pitwatch.plans.snapshots import flat_snapshots
 from pitwatch.plans.weather import daily_weather
@@ -119,11 +119,15 @@ def _registered_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sessionize(_clean(spark, sf_dir).join(devices, "device"))
 
 
+def _occupied(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return occupied_buckets(_readings(spark, sf_dir), read_table(spark, sf_dir, "sensor_devices"), DEFAULT_BUCKET_SECONDS)
+
+
 def session_ambient_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per cook session: mean chamber temperature against mean interpolated outdoor temperature."""
     s = _registered_sessions(spark, sf_dir)
     anchors = site_anchors(flat_snapshots(spark, sf_dir))
-    amb = interpolate(s, anchors, ["site"], "ambient_f")
+    amb = interpolate(s, anchors, ["site"], "ambient_f", occupied=_occupied(spark, sf_dir))
     agg = amb.groupBy("device", "session_start").agg(
         F.count("*").alias("n_readings"), F.avg(F.col("temp_f").cast("double")).alias("avg_temp_f"),
         F.count("ambient_f").alias("n_ambient"), F.avg("ambient_f").alias("avg_ambient_f"))
@@ -185,7 +189,7 @@ def session_weather_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     s = _registered_sessions(spark, sf_dir)
     anchors = site_anchors(flat_snapshots(spark, sf_dir))
-    amb = interpolate(s, anchors, ["site"], "ambient_f").where(F.col("ambient_f").isNotNull())
+    amb = interpolate(s, anchors, ["site"], "ambient_f", occupied=_occupied(spark, sf_dir)).where(F.col("ambient_f").isNotNull())
     y = F.col("temp_f").cast("double")
     return amb.groupBy("device", "session_start").agg(
         F.count("*").alias("n_pairs"), F.regr_slope(y, F.col("ambient_f")).alias("slope_f_per_f"),

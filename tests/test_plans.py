@@ -50,3 +50,15 @@ def test_readings_scan_is_pruned_and_filtered(spark, small_dir):
     scan = [line for line in plan.split("\n") if "sensor_readings.parquet" in line][0]
     assert "PushedFilters: [IsNotNull(ts), IsNotNull(temp_f)" in scan
     assert "export_file" not in scan.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("query", [alignment.align_sensor_weather, alignment.asof_bracket], ids=lambda q: q.__name__)
+def test_readings_are_never_shuffled_by_site_alone(spark, small_dir, query):
+    """A busy site would meet in one task; only what is known of whole buckets may be dealt out by site."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    try:
+        plan = query(spark, small_dir)._sc._jvm.PythonSQLUtils.explainString(query(spark, small_dir)._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    by_site = [node for node in plan.split("\n\n") if re.search(r"Arguments: hashpartitioning\(site#\d+, \d+\)", node)]
+    assert by_site and not any("temp_f#" in node for node in by_site)
