@@ -23,11 +23,11 @@ def _bucket(ts: Column, width_s: int) -> Column:
     return F.floor(F.unix_micros(ts) / (width_s * 1_000_000)).cast("long")
 
 
-def site_anchors(flat: DataFrame) -> DataFrame:
-    """Anchors of each site: (site, at, y) with y the 2-place degrees F of a non-null temp_k."""
+def site_anchors(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Anchors of each site: (site, at, y) with y the 2-place degrees F of a non-null temp_k; ``keep`` adds columns."""
     return (flat.where(F.col("temp_k").isNotNull())
             .select("site", F.col("polled_at").alias("at"),
-                    kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y")))
+                    kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y"), *keep))
 
 
 def _intervals(anchors: DataFrame, keys: list[str], width_s: int) -> DataFrame:
