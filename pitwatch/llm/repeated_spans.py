@@ -46,7 +46,7 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     return x
 
 
-def window_runs(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(data: np.ndarray, first: np.ndarray, end: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: first window, number of windows, anchor's hash.
 
     ``first`` and ``end`` bound the texts in ``data``; windows do not cross them.
@@ -54,7 +54,7 @@ def window_runs(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
     hashes = _anchor_hashes(data)
     mask = np.uint64((1 << PLACE_BITS) - 1)
     low = hashes & ~mask | np.arange(len(hashes), dtype=np.uint64)
-    size, width = 1, WINDOW - ANCHOR + 1
+    size, width = 1, window - ANCHOR + 1
     while 2 * size <= width:
         low = np.minimum(low[:-size], low[size:])
         size *= 2
@@ -62,9 +62,9 @@ def window_runs(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
         low = np.minimum(low[:size - width], low[width - size:])
     anchor = (low & mask).astype(np.int64)
     inside = np.zeros(len(data) + 1, np.int8)
-    long = end - first >= WINDOW
+    long = end - first >= window
     np.add.at(inside, first[long], 1)
-    np.add.at(inside, end[long] - WINDOW + 1, -1)
+    np.add.at(inside, end[long] - window + 1, -1)
     inside = np.cumsum(inside)[:len(anchor)].astype(bool)
     starts = inside.copy()
     starts[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[:-1]
@@ -75,13 +75,13 @@ def window_runs(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[n
     return at, count[stop] - count[at], hashes[anchor[at]]
 
 
-def repeated_windows(stretches: list[bytes], windows: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def repeated_windows(stretches: list[bytes], windows: list[int], window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """For all windows of the stretches, in order: whether another one is equal, and a number that equal ones share.
 
     Suffixes are ranked by their first 8 bytes, then by twice as many in each round;
     only suffixes that still share their rank are sorted again.
     """
-    data = np.frombuffer(b"".join(stretches) + bytes(2 * WINDOW), np.uint8)
+    data = np.frombuffer(b"".join(stretches) + bytes(2 * window), np.uint8)
     x = data.astype(np.uint64)
     for n in (1, 2, 4):
         x = x[:-n] | x[n:] << np.uint64(8 * n)
@@ -109,27 +109,27 @@ def repeated_windows(stretches: list[bytes], windows: list[int]) -> tuple[np.nda
 
     shared = np.append(np.diff(np.flatnonzero(np.append(new, True))), 0)[np.cumsum(new) - 1] > 1
     places, depth = order[shared], 8
-    while 2 * depth <= WINDOW:
+    while 2 * depth <= window:
         rank, places = refine(rank, places, depth)
         depth *= 2
     offsets = np.cumsum([0, *map(len, stretches[:-1])])
     starts = np.concatenate([np.arange(o, o + w) for o, w in zip(offsets, windows)])
     is_open = np.zeros(n, bool)
     is_open[places] = True
-    rank, places = refine(rank, starts[is_open[starts]], WINDOW - depth)
+    rank, places = refine(rank, starts[is_open[starts]], window - depth)
     is_open[:] = False
     is_open[places] = True
     return is_open[starts], rank[starts]
 
 
-def _runs(docs: DataFrame) -> DataFrame:
+def _runs(docs: DataFrame, window: int) -> DataFrame:
     """All runs of windows: anchor, stretch (digest of all bytes the run's windows cover), doc_id, row_key, first, n."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("data").to_pylist()
-            pieces = [(i, s, t[s:s + CHUNK + WINDOW - 1]) for i, t in enumerate(texts)
-                      for s in range(0, max(0, len(t) - WINDOW) + 1, CHUNK) if len(t) - s >= WINDOW]
+            pieces = [(i, s, t[s:s + CHUNK + window - 1]) for i, t in enumerate(texts)
+                      for s in range(0, max(0, len(t) - window) + 1, CHUNK) if len(t) - s >= window]
             held, size, out = [], 0, []
             for piece in (*pieces, None):
                 if piece:
@@ -138,9 +138,9 @@ def _runs(docs: DataFrame) -> DataFrame:
                 if held and (piece is None or size >= CHUNK):
                     joined, lengths = b"".join(t for _, _, t in held), np.array([len(t) for _, _, t in held])
                     end = np.cumsum(lengths)
-                    at, n, anchors = window_runs(np.frombuffer(joined, np.uint8), end - lengths, end)
+                    at, n, anchors = window_runs(np.frombuffer(joined, np.uint8), end - lengths, end, window)
                     which = np.searchsorted(end, at, "right")
-                    digests = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(at.tolist(), (at + n + WINDOW - 1).tolist())),
+                    digests = np.fromiter((xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in zip(at.tolist(), (at + n + window - 1).tolist())),
                                           np.uint64, len(at))
                     doc, base = np.array([i for i, _, _ in held]), np.array([s for _, s, _ in held])
                     out.append((anchors.view(np.int64), digests.view(np.int64), doc[which], at - (end - lengths)[which] + base[which], n))
@@ -152,7 +152,7 @@ def _runs(docs: DataFrame) -> DataFrame:
                                                  names=["anchor", "stretch", "doc_id", "row_key", "first", "n"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    source = docs.where(F.octet_length("text") >= WINDOW).select(
+    source = docs.where(F.octet_length("text") >= window).select(
         "doc_id", text_key(F.col("text"))["a"].alias("row_key"), F.col("text").cast("binary").alias("data"))
     return source.mapInArrow(rows, f"anchor long, stretch long, doc_id {kind}, row_key long, first long, n long")
 
@@ -194,7 +194,7 @@ def _meetings(runs: DataFrame, shard: int) -> DataFrame:
         settle, f"{schema}, copies long, shards long, stays boolean")
 
 
-def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
+def _shared_windows(docs: DataFrame, open_runs: DataFrame, window: int) -> DataFrame:
     """doc_id, row_key, first, n and ``stays`` (whether it is the first place) for the repeated windows of ``open_runs``."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     run = "struct<anchor: long, first: long, n: long, copies: long, shards: long>"
@@ -206,7 +206,7 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
         listed["doc_id"], listed["row_key"], F.explode("runs").alias("run"), docs["text"].cast("binary").alias("data"))
     # The stretch is cut out before anything is sent on.
     texts = texts.select("doc_id", "row_key", "run.*", F.substring("data", F.col("run.first").cast("int") + 1,
-                                                                   F.col("run.n").cast("int") + WINDOW - 1).alias("data"))
+                                                                   F.col("run.n").cast("int") + window - 1).alias("data"))
     shard = F.pmod(F.xxhash64("doc_id", "row_key", "first"), F.col("shards"))
     dealt = texts.withColumn("shard", shard).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
 
@@ -215,7 +215,7 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
 
         def found() -> pa.RecordBatch:
             held.sort(key=lambda r: (r["doc_id"] is not None, r["doc_id"], r["row_key"], r["first"]))
-            again, number = repeated_windows([r["data"] for r in held], [r["n"] for r in held])
+            again, number = repeated_windows([r["data"] for r in held], [r["n"] for r in held], window)
             lowest = np.zeros(len(number), bool)
             lowest[np.unique(number, return_index=True)[1]] = True
             out, at = [], 0
@@ -227,7 +227,7 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
                     flags = repeated & (stays == first) & ~sent
                     edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
                     out += [(r["doc_id"], r["row_key"], r["first"] + a, b - a, first, None) for a, b in edges.reshape(-1, 2).tolist()]
-                out += [(r["doc_id"], r["row_key"], r["first"] + i, 1, bool(repeated[i]), xxhash.xxh3_128_digest(r["data"][i:i + WINDOW]))
+                out += [(r["doc_id"], r["row_key"], r["first"] + i, 1, bool(repeated[i]), xxhash.xxh3_128_digest(r["data"][i:i + window]))
                         for i in np.flatnonzero(sent).tolist()]
                 at += r["n"]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)],
@@ -255,20 +255,20 @@ def _shared_windows(docs: DataFrame, open_runs: DataFrame) -> DataFrame:
     return spans.where("digest IS NULL").drop("digest").unionByName(across.select("doc_id", "row_key", "first", "n", "stays"))
 
 
-def repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
-    """doc_id, row_key and the list of repeated window runs, for every document that has any.
+def repeated_spans(docs: DataFrame, shard: int = SHARD, window: int = WINDOW) -> DataFrame:
+    """doc_id, row_key and the list of repeated spans (first byte, length n), for every document that has any.
 
-    A run that ``stays`` holds the first places of its strings, by doc_id, text digest and offset.
+    Every string of ``window`` bytes in a span is found elsewhere too. A span that ``stays`` holds the first places of its strings, by doc_id, text digest and offset.
     ``shard`` is how many stretches of one anchor are compared in one task.
     """
-    met = materialize(_meetings(_runs(docs), shard), "met-runs")
+    met = materialize(_meetings(_runs(docs, window), shard), "met-runs")
     spans = met.where("shards = 0").select("doc_id", "row_key", "first", "n", "stays").unionByName(
-        _shared_windows(docs, met.where("shards > 0")))
-    return spans.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", "n", "stays")).alias("spans"))
+        _shared_windows(docs, met.where("shards > 0"), window))
+    return spans.groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", (F.col("n") + window - 1).alias("n"), "stays")).alias("spans"))
 
 
 def cut_spans(data: bytes, spans: list[dict] | np.ndarray | None) -> tuple[bytes, int]:
-    """What is left of ``data`` without the spans' windows, and how many separate runs went."""
+    """What is left of ``data`` without the spans, and how many separate runs went."""
     if spans is None or not len(spans):
         return data, 0
     kept, at, runs = [], 0, 0
@@ -277,7 +277,7 @@ def cut_spans(data: bytes, spans: list[dict] | np.ndarray | None) -> tuple[bytes
         if first > end:
             kept.append(data[max(at, 0):first])
             runs += 1
-        end = max(end, first + n + WINDOW - 1)
+        end = max(end, first + n)
         at = end
     return b"".join(kept) + data[at:], runs
 
@@ -286,7 +286,7 @@ def cut_later_places(data: bytes, spans: list[dict] | np.ndarray) -> tuple[bytes
     """As ``cut_spans``, but the first place of each string stays whole, and so does every character that is not all in the cut."""
     gone = np.zeros(len(data), bool)
     for s in sorted(spans, key=lambda s: s["stays"]):
-        gone[s["first"]:s["first"] + s["n"] + WINDOW - 1] = not s["stays"]
+        gone[s["first"]:s["first"] + s["n"]] = not s["stays"]
     codes = np.frombuffer(data, np.uint8)
     starts = np.flatnonzero(codes & 0xC0 != 0x80)
     gone = np.repeat(np.logical_and.reduceat(gone, starts), np.diff(np.append(starts, len(data))))
@@ -300,9 +300,9 @@ def _cut(data: pd.Series, spans: pd.Series, whole: pd.Series, first_stays: pd.Se
     return pd.DataFrame({"kept": pd.Series([k for k, _ in rows], dtype=object), "runs": pd.Series([r for _, r in rows], dtype="Int32")})
 
 
-def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool, first_stays: bool = False) -> DataFrame:
+def _cut_rows(docs: DataFrame, shard: int, whole_characters: bool, first_stays: bool = False, window: int = WINDOW) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``cut`` (kept and runs; null fields where nothing repeats)."""
-    spans = materialize(repeated_spans(docs.select("doc_id", "text"), shard), "repeated-spans").withColumnsRenamed(
+    spans = materialize(repeated_spans(docs.select("doc_id", "text"), shard, window), "repeated-spans").withColumnsRenamed(
         {"doc_id": "at_id", "row_key": "at_key"})
     listed, key = KeyFilter(spans, spans["at_key"]), text_key(docs["text"])["a"]
     # Only texts that may hold repeats are sent to where their spans are.
@@ -329,16 +329,16 @@ def remove_repeated_spans(docs: DataFrame, shard: int = SHARD) -> DataFrame:
         F.coalesce(cut["runs"], F.lit(0)).cast("long").alias("n_spans"))
 
 
-def texts_without_repeats(docs: DataFrame, first_stays: bool = False, shard: int = SHARD) -> DataFrame:
+def texts_without_repeats(docs: DataFrame, first_stays: bool = False, shard: int = SHARD, window: int = WINDOW) -> DataFrame:
     """``docs`` with the same columns and shortened texts.
 
-    All copies of a repeated string go, and so does a character that was cut in half. With
+    All copies of a repeated string of ``window`` bytes (more than the anchor's 128) go, and so does a character that was cut in half. With
     ``first_stays`` the first place of each string and characters cut in half stay whole,
     so nothing is lost that no other place holds.
     """
     row, cut = F.col("row"), F.col("cut")
     text = F.when(cut["runs"] > 0, cut["kept"].cast("string")).otherwise(row["text"])
-    return _cut_rows(docs, shard, True, first_stays).select(*((text if c == "text" else row.getField(c)).alias(c) for c in docs.columns))
+    return _cut_rows(docs, shard, True, first_stays, window).select(*((text if c == "text" else row.getField(c)).alias(c) for c in docs.columns))
 
 
 def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

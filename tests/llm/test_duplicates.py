@@ -150,10 +150,9 @@ def without_later_places(rows, width=400):
 
 def test_first_places_of_repeated_strings_stay(spark):
     rows = passages(4)
-    expected = without_later_places(rows)
-    for shard in (repeated_spans.SHARD, 3):
-        done = repeated_spans.texts_without_repeats(frame(spark, rows), first_stays=True, shard=shard)
-        assert {r.doc_id: r.text for r in done.collect()} == expected
+    for shard, window in ((repeated_spans.SHARD, 400), (3, 400), (3, 200)):
+        done = repeated_spans.texts_without_repeats(frame(spark, rows), first_stays=True, shard=shard, window=window)
+        assert {r.doc_id: r.text for r in done.collect()} == without_later_places(rows, window)
 
 
 def test_pipeline_leaves_a_shared_string_in_one_document(spark):
