@@ -18,6 +18,10 @@ from pitwatch.llm.quality import keep_good
 from pitwatch.llm.repeated_spans import texts_without_repeats
 
 
+#: Passages of fifty words have at least about 250 bytes; with this window they are found wherever they start.
+PASSAGE_BYTES = 200
+
+
 def _refreshed(docs: DataFrame) -> DataFrame:
     """Set n_chars anew and leave out documents that have no word left."""
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(
@@ -41,7 +45,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def span_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long strings that stand in an earlier place as well."""
-    return _refreshed(texts_without_repeats(docs, first_stays=True))
+    return _refreshed(texts_without_repeats(docs, first_stays=True, window=PASSAGE_BYTES))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
