@@ -204,18 +204,28 @@ def _earliest_per_name(files: DataFrame, source: str) -> DataFrame:
 
 
 def load_backfill(files: DataFrame, raw_zone: str) -> None:
-    """Land raw objects, then backfill objects whose names the raw zone lacks; never overwrite."""
+    """Land raw objects, then backfill objects whose names the raw zone lacks; never overwrite.
+
+    A raw object that lands after its backfill copy is added beside it.
+    """
     raw = _earliest_per_name(files.where(F.col("bucket") == "raw"), "raw")
-    append_new_rows(raw, raw_zone, ["file_name"], ["source"])
+    append_new_rows(raw, raw_zone, ["source", "file_name"], ["source"])
     back = _earliest_per_name(files.where(F.col("bucket") == "backfill"), "backfill")
     append_new_rows(back, raw_zone, ["file_name"], ["source"])
 
 
+def read_raw_zone(spark: SparkSession, raw_zone: str) -> DataFrame:
+    """Each object of the raw zone once; a backfill copy counts only where there is no raw object."""
+    objects = spark.read.parquet(raw_zone).select("file_name", "source", "landed_at", "payload")
+    raw = objects.where("source = 'raw'")
+    return raw.unionByName(objects.where("source = 'backfill'").join(raw.select("file_name"), "file_name", "left_anti"))
+
+
 def backfill_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw zone after loading the backfill without overwriting or duplicating objects."""
     out = run_dir(spark, "backfill_snapshots")
     load_backfill(read_table(spark, sf_dir, "snapshot_files"), f"{out}/raw")
-    return spark.read.parquet(f"{out}/raw").select("file_name", "source", "landed_at", "payload")
+    return read_raw_zone(spark, f"{out}/raw")
 
 
 SENSOR_COLUMNS = ["device", "ts", "temp_f", "unused", "reading_date"]
