@@ -19,14 +19,16 @@ def time_bucket(ts: Column, width_s: int) -> Column:
 
 
 def with_previous(df: DataFrame, keys: list[str], ts: str = "ts", out: str = "prev_ts",
-                  width_s: int = HOUR_S) -> DataFrame:
+                  width_s: int = HOUR_S, end: str | None = None) -> DataFrame:
     """Add ``out``: the ``ts`` of the row before, per key in ``ts`` order (a lag that
-    crosses bucket boundaries). Null for the first row of a key.
+    crosses bucket boundaries). Null for the first row of a key. Rows that stand for a
+    stretch of time name its last instant ``end``, which is then taken instead.
     """
+    end = end or ts
     b = df.withColumn("_b", time_bucket(F.col(ts), width_s))
     inner = Window.partitionBy(*keys, "_b").orderBy(ts)
-    local = b.withColumn("_lag", F.lag(ts).over(inner))
-    summary = b.groupBy(*keys, "_b").agg(F.max(ts).alias("_bmax"))
+    local = b.withColumn("_lag", F.lag(end).over(inner))
+    summary = b.groupBy(*keys, "_b").agg(F.max(end).alias("_bmax"))
     carried = summary.withColumn(
         "_carry", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_b"))).drop("_bmax")
     return (local.join(carried, [*keys, "_b"], "left")
@@ -35,11 +37,12 @@ def with_previous(df: DataFrame, keys: list[str], ts: str = "ts", out: str = "pr
 
 
 def with_session_start(df: DataFrame, keys: list[str], gap_s: int, ts: str = "ts",
-                       out: str = "session_start", width_s: int = HOUR_S) -> DataFrame:
+                       out: str = "session_start", width_s: int = HOUR_S, end: str | None = None) -> DataFrame:
     """Add ``out``: the first ``ts`` of the run of rows, per key, whose consecutive
     gaps are at most ``gap_s`` seconds. A new run starts after any longer gap.
+    ``end`` is as in ``with_previous``.
     """
-    prev = with_previous(df, keys, ts, "_prev", width_s)
+    prev = with_previous(df, keys, ts, "_prev", width_s, end)
     gap = (F.unix_micros(ts) - F.unix_micros("_prev")) > gap_s * 1_000_000
     flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | gap, F.col(ts))) \
         .withColumn("_b", time_bucket(F.col(ts), width_s))

@@ -9,7 +9,7 @@ _CLEAN = """clean AS (
   WHERE ts IS NOT NULL AND temp_f IS NOT NULL AND temp_f <> 999.99
 )"""
 
-_SESSIONS = _CLEAN + """,
+SESSIONS_SQL = _CLEAN + """,
 flagged AS (
   SELECT *, CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN ts END AS start
   FROM (SELECT *, lag(ts) OVER (PARTITION BY device ORDER BY ts) AS prev FROM clean)
@@ -18,7 +18,7 @@ sessions AS (
   SELECT device, ts, temp_f, max(start) OVER (PARTITION BY device ORDER BY ts) AS session_start FROM flagged
 )"""
 
-COOK_SESSIONS_SQL = "WITH " + _SESSIONS + """
+COOK_SESSIONS_SQL = "WITH " + SESSIONS_SQL + """
 SELECT device, session_start, max(ts) AS session_end, count(*) AS n_readings,
        avg(CAST(temp_f AS DOUBLE)) AS avg_temp_f, max(temp_f) AS max_temp_f
 FROM sessions GROUP BY 1, 2"""
@@ -53,7 +53,7 @@ FROM sensor_readings r LEFT JOIN sensor_devices d ON d.device = r.device GROUP B
 STITCH_EXPORTS_SQL = """
 SELECT device, ts, temp_f FROM (SELECT DISTINCT device, ts, temp_f, unused FROM sensor_readings)"""
 
-_REGISTERED_SESSIONS = _SESSIONS + """,
+_REGISTERED_SESSIONS = SESSIONS_SQL + """,
 reg_sessions AS (
   SELECT s.*, lower(trim(d.site)) AS site FROM sessions s JOIN sensor_devices d USING (device)
 )"""
