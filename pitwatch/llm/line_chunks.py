@@ -4,13 +4,13 @@ Line numbers alone do not give comparable passages: one inserted line would shif
 all that follow. So every two neighbouring lines form a chunk, and a chunk ends at
 every line; a passage of any length is found by its chunks, line by line, wherever
 it stands. Chunks are counted over all documents, compared byte for byte, and
-removed everywhere but at their first place. So every line that goes stands in an
-earlier place that keeps it.
+removed everywhere but at their first place, which stays whole even if other chunks
+overlap it. So every two lines that stood together still do somewhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -75,42 +75,46 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 @F.pandas_udf(StringType())
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
-    def cut(text: str, gone: np.ndarray) -> str:
-        dropped = {i for span in gone for i in range(span["first"], span["end"])}
+    def cut(text: str, gone: Iterable[int]) -> str:
+        dropped = set(gone)
         return "\n".join(x for i, x in enumerate(text.split("\n")) if i not in dropped)
 
     return pd.Series([None if g is None else cut(t, g) for t, g in zip(text, gone)], dtype=object)
 
 
-def removed_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, row_key and the line spans to remove, for each document that loses any."""
+def removed_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, row_key and the line numbers to remove, for each document that loses any.
+
+    A line that also belongs to the first place of some chunk stays, so every repeated chunk is left whole there.
+    """
     repeated = materialize(repeated_chunks(docs), "repeated-chunks")
-    here, place = F.struct("doc_id", "row_key", "first", "end"), F.col("place")
-    same_text = F.col("doc_id").eqNullSafe(place["doc_id"]) & (F.col("row_key") == place["row_key"])
-    # A line that is repeated on the spot makes chunks that overlap their own first place, which stays whole.
-    start = F.when(same_text, F.greatest("first", place["end"])).otherwise(F.col("first"))
-    return (line_chunks(docs, texts=False).drop("chunk").join(repeated, "digest").where(~here.eqNullSafe(place))
-            .groupBy("doc_id", "row_key").agg(F.collect_set(F.struct(start.alias("first"), "end")).alias("gone")))
+    span, is_first = F.struct("first", "end"), F.struct("doc_id", "row_key", "first", "end").eqNullSafe(F.col("place"))
+    numbers = lambda spans: F.flatten(F.transform(spans, lambda s: F.sequence(s["first"], s["end"] - 1)))
+    places = (line_chunks(docs, texts=False).drop("chunk").join(repeated, "digest").groupBy("doc_id", "row_key")
+              .agg(F.collect_set(F.when(is_first, span)).alias("kept"), F.collect_set(F.when(~is_first, span)).alias("later")))
+    return places.select("doc_id", "row_key", F.array_except(numbers("later"), numbers("kept")).alias("gone")).where("size(gone) > 0")
+
 
+def remove_repeated_chunks(docs: DataFrame, count: str | None = "removed_lines") -> DataFrame:
+    """``docs`` with every column, each text without its repeated chunks, and the number of lines removed.
 
-def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with every column, each text without its repeated chunks, and ``removed_lines``.
+    That number gets the name ``count``, or is left out if it is None.
 
     The first place is the lowest (doc_id, text digest, line); rows that agree in id
     and text are treated alike. Null, empty and single-line texts stay as they are.
     A text that loses all its lines becomes empty.
     """
-    spans = materialize(removed_spans(docs), "removed-spans").withColumnsRenamed({"doc_id": "at_id", "row_key": "at_key"})
+    spans = materialize(removed_lines(docs), "removed-lines").withColumnsRenamed({"doc_id": "at_id", "row_key": "at_key"})
     listed, key = KeyFilter(spans, spans["at_key"]["a"]), text_key(docs["text"])
     # Only texts that may lose lines are sent to where their spans are.
     joined = listed.possible(docs, key["a"]).join(spans, docs["doc_id"].eqNullSafe(spans["at_id"]) & (key == spans["at_key"]), "left")
     # Later filters on the text would run a deterministic function once more below them, in a worker of its own.
     changed = _without.asNondeterministic()(F.when(spans["gone"].isNotNull(), docs["text"]), spans["gone"])
     text = F.when(spans["gone"].isNull(), docs["text"]).otherwise(changed)
-    numbers = F.flatten(F.transform(spans["gone"], lambda s: F.sequence(s["first"], s["end"] - 1)))
-    lines = F.when(spans["gone"].isNull(), F.lit(0)).otherwise(F.size(F.array_distinct(numbers))).cast("long")
-    done = joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns), lines.alias("removed_lines"))
-    return done.union(listed.unlisted(docs, key["a"]).select(*(docs[c] for c in docs.columns), F.lit(0).cast("long")))
+    lines = [] if count is None else [F.when(spans["gone"].isNull(), 0).otherwise(F.size(spans["gone"])).cast("long").alias(count)]
+    none = [F.lit(0).cast("long")] * len(lines)
+    done = joined.select(*(text.alias("text") if c == "text" else docs[c] for c in docs.columns), *lines)
+    return done.union(listed.unlisted(docs, key["a"]).select(*(docs[c] for c in docs.columns), *none))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,6 +207,35 @@ def test_shared_passages_of_few_lines_go_whole(spark):
         200: (rows[36][1], 0), 201: ("y", 3), 202: (rows[38][1], 0), 203: (rows[39][1], 0), 204: ("q\nq", 2)}
 
 
+def pairs_of_lines(text):
+    lines = (text or "").split("\n")
+    filled = [i for i, x in enumerate(lines) if x.strip()]
+    return [(a, b + 1, "\n".join(lines[a:b + 1])) for a, b in zip(filled, filled[1:])]
+
+
+def test_every_repeated_chunk_stays_whole_in_its_first_place(spark):
+    rng = random.Random(3)
+    rows = [(0, "L2\nL3"), (1, "L1\nL2\nL3"), (2, "L1\nL2"), (3, None)]
+    rows += [(i, "\n".join(rng.choices(["a", "b", "c", "d", "e", "", " "] + [f"x{i}{j}" for j in range(4)], k=rng.randint(0, 14)))) for i in range(4, 90)]
+    places = collections.defaultdict(list)
+    for i, text in rows:
+        for first, end, chunk in pairs_of_lines(text):
+            places[chunk].append((i, first, end))
+    places = {chunk: found for chunk, found in places.items() if len(found) > 1}
+    kept, later = collections.defaultdict(set), collections.defaultdict(set)
+    for found in places.values():
+        for n, (i, first, end) in enumerate(sorted(found)):
+            (later if n else kept)[i].update(range(first, end))
+    docs = frame(spark, rows).withColumn("removed_lines", F.lit("mine"))
+    found = {r.doc_id: r for r in line_chunks.remove_repeated_chunks(docs, count=None).collect()}
+    assert found[1].text == "L1\nL2" and found[2].text == "" and {r.removed_lines for r in found.values()} == {"mine"}
+    for i, text in rows:
+        gone = later[i] - kept[i]
+        assert found[i].text == (text if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone))
+    left = {chunk for r in found.values() for *_, chunk in pairs_of_lines(r.text)}
+    assert set(places) <= left
+
+
 def test_characters_that_were_cut_in_half_go_too(spark):
     from pitwatch.llm.repeated_spans import texts_without_repeats
 
