@@ -35,7 +35,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of several lines that stand in an earlier place as well."""
-    return _refreshed(remove_repeated_chunks(docs).drop("removed_lines"))
+    return _refreshed(remove_repeated_chunks(docs, count=None))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
