@@ -18,11 +18,12 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
-#: For each measured share, the least distance between a group's median and its cutoff.
-#: Groups whose clean documents hardly differ would otherwise reject harmless outliers.
-SHARES = {"symbol_share": 0.1, "dup_line_share": 0.3, "chars_per_word": 6.0}
-#: A cutoff lies this many times the median's distance from the tenth percentile above the median.
-SPREAD = 6.0
+#: The shares with cutoffs: what is counted, what it is a share of, and the stray items that are forgiven.
+SHARES = {"symbol_share": ("n_symbols", "word_chars", 1), "dup_line_share": ("n_dup_lines", "n_lines", 1), "chars_per_word": ("word_chars", "n_words", 0)}
+#: A cutoff lies this many times the distance between the quartiles above the median.
+SPREAD = 8.0
+#: Groups with fewer documents are too small for cutoffs of their own.
+MIN_GROUP = 50
 
 
 def _repeated_words(hashes: Column, ordered: Column, places: Column) -> tuple[Column, Column, Column]:
@@ -65,31 +66,38 @@ def text_counts(docs: DataFrame) -> DataFrame:
             .drop("word_hashes", "windows", "ordered", "places"))
 
 
-def with_shares(counts: DataFrame) -> DataFrame:
-    """Add the shares that are compared within a group; documents without words have zeros."""
-    ratio = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0))
-    return counts.withColumns({"symbol_share": ratio("n_symbols", "word_chars"),
-                               "dup_line_share": ratio("n_dup_lines", "n_lines"),
-                               "chars_per_word": ratio("word_chars", "n_words")})
-
-
 def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def group_cutoffs(shares: DataFrame) -> DataFrame:
+def _with_cutoffs(sketches: DataFrame) -> DataFrame:
+    """Replace each sketch by the highest accepted value of its share."""
+    at = lambda name, q: F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
+    return sketches.select(*(c for c in sketches.columns if c not in SHARES), *(
+        F.when(F.col("n") > 0, at(name, 0.5) + SPREAD * (at(name, 0.75) - at(name, 0.25))).alias(f"max_{name}") for name in SHARES))
+
+
+def group_cutoffs(counts: DataFrame) -> DataFrame:
     """One row per (lang, source): the highest accepted value of each share.
 
-    The spread is taken below the median, so up to half of a group may be junk
-    without moving its cutoff. Sketches merge, so a group that holds most of the
-    corpus is summed up in every task before anything is shuffled.
+    Documents that fail the base rules do not count, and up to a quarter of the others may be
+    junk without setting a cutoff. Most texts have no symbols or repeated lines at all, so one
+    more is counted in each: what is usual then depends on the length of the group's texts, and
+    quartiles differ. Sketches merge, so a group that holds most of the corpus is summed up in
+    every task before anything is shuffled. A small group has the cutoffs of its language, or
+    those of all documents if that is small too.
     """
-    sketches = shares.groupBy("lang", "source").agg(
-        *(F.kll_sketch_agg_double(name).alias(name) for name in SHARES))
-    at = lambda name, q: F.kll_sketch_get_quantile_double(F.col(name), F.lit(q))
-    return sketches.select("lang", "source", *(
-        (at(name, 0.5) + F.greatest(F.lit(least), SPREAD * (at(name, 0.5) - at(name, 0.1)))).alias(f"max_{name}")
-        for name, least in SHARES.items()))
+    share = lambda part, whole, stray: (F.col(part) + stray).cast("double") / (F.col(whole) + stray)
+    sketches = materialize(counts.where(~base_failed()).groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(share(*parts)).alias(name) for name, parts in SHARES.items())), "quality-sketches")
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in SHARES)]
+    every = _with_cutoffs(sketches.agg(*merged)).first()
+    own = _with_cutoffs(sketches)
+    of_lang = _with_cutoffs(sketches.groupBy("lang").agg(*merged)).select(
+        F.col("lang").alias("in_lang"), F.struct("n", *(f"max_{name}" for name in SHARES)).alias("wide"))
+    return own.join(of_lang, own["lang"].eqNullSafe(of_lang["in_lang"]), "left").select("lang", "source", *(
+        F.when(F.col("n") >= MIN_GROUP, F.col(c)).when(F.col("wide.n") >= MIN_GROUP, F.col("wide")[c]).otherwise(F.lit(every[c])).alias(c)
+        for c in (f"max_{name}" for name in SHARES)))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -98,13 +106,13 @@ def judge(docs: DataFrame) -> DataFrame:
     Null languages and sources form groups of their own; an empty table gives an
     empty result; repeated rows are judged alike; other columns are ignored.
     """
-    shares = with_shares(materialize(text_counts(docs), "text-counts"))
-    cutoffs = materialize(group_cutoffs(shares), "quality-cutoffs")
-    joined = shares.join(cutoffs, shares["lang"].eqNullSafe(cutoffs["lang"])
-                         & shares["source"].eqNullSafe(cutoffs["source"]), "left").drop(cutoffs["lang"], cutoffs["source"])
+    counts = materialize(text_counts(docs), "text-counts")
+    cutoffs = materialize(group_cutoffs(counts), "quality-cutoffs")
+    joined = counts.join(cutoffs, counts["lang"].eqNullSafe(cutoffs["lang"])
+                         & counts["source"].eqNullSafe(cutoffs["source"]), "left").drop(cutoffs["lang"], cutoffs["source"])
     normal = F.lit(True)
-    for name in SHARES:
-        normal = normal & (F.col(name) <= F.col(f"max_{name}"))
+    for name, (part, whole, stray) in SHARES.items():
+        normal = normal & (F.col(part) - stray <= F.col(f"max_{name}") * F.col(whole))
     return (joined.withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(normal, F.lit(True))))
 

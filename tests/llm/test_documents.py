@@ -32,6 +32,22 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert found[101] == found[102] == "Our site text 7 more 7 Call us"  # copies of each other
 
 
+def test_copies_of_a_page_lose_the_lines_of_their_site(spark):
+    page = lambda i: f"<div>Our site</div><div>text {i}</div><div>Call us</div>"
+    rows = [(i, f"http://a.org/{i:02}", page(5 if 3 <= i <= 9 else i)) for i in range(14)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"text {5 if 3 <= i <= 9 else i}" for i in range(14)}
+    assert html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
+
+
+def test_article_keeps_its_paragraphs_and_loses_reader_comments():
+    page = """<main class="content"><article class="post-notice"><h1>Title</h1><p class="share-price">Up 3%</p><div class="related-work">Earlier</div>
+        <p class="newsletterArchive">Kept</p><div class="ad-slot-top">Buy</div><div id="commentList">Me too</div>
+        <article class="comment"><p>First!</p></article><section class="user-comments"><article><p>Second!</p></article></section><p class="with-sidebar">End</p></article>
+        <article class="comment odd"><p>Third!</p></article></main>"""
+    assert html_text.page_blocks(page) == (["Title", "Up 3%", "Earlier", "Kept", "End"], True)
+
+
 def test_common_lines_are_longest():
     def length(a, b):
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
@@ -112,6 +128,19 @@ def test_cutoffs_follow_each_group(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_cutoffs_come_from_the_documents(spark):
+    rng = random.Random(9)
+    words = lambda n, longest: " ".join("".join(rng.choices("abcdefg", k=rng.randint(2, longest))) for _ in range(n))
+    rows = [(i, words(rng.randint(30, 90), 8), "en", "short") for i in range(100)] + [(i, words(rng.randint(300, 900), 12), "de", "long") for i in range(100, 200)]
+    # A lone document of its source does not decide what is usual there; one stray symbol fails nobody.
+    rows += [(200, words(60, 8).replace(" ", " #$% "), "en", "lone"), (201, words(60, 8), "en", "other"), (202, words(25, 5) + " &", "en", "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    cutoffs = {r.source: r for r in quality.group_cutoffs(quality.text_counts(docs)).collect()}
+    assert cutoffs["short"].max_symbol_share > 2 * cutoffs["long"].max_symbol_share > 0
+    assert cutoffs["short"].max_chars_per_word != cutoffs["long"].max_chars_per_word
+    assert {r.doc_id for r in quality.judge(docs).where("not kept").collect()} == {200}
+
+
 def test_key_filter_keeps_every_listed_key(spark):
     from pitwatch.llm.common import KeyFilter
 
