@@ -335,12 +335,17 @@ def _class_minima(grams: np.ndarray) -> np.ndarray:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document, the lowest doc_id, for each group of near duplicates."""
-    found = near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    found = materialize(found.select(F.col("doc_id").alias("gone_id"), F.col("row_key").alias("gone_key")).distinct(), "near-copies")
-    listed, key = KeyFilter(found, found["gone_key"]["a"]), text_key(docs["text"])
-    some = listed.possible(docs, key["a"]).join(found, docs["doc_id"].eqNullSafe(found["gone_id"]) & (key == found["gone_key"]), "left_anti")
-    return some.union(listed.unlisted(docs, key["a"]))
+    """The rows of ``docs`` with one document, the lowest doc_id, for each group of near duplicates.
+
+    Of rows that agree in doc_id and text one stays, whatever their other columns hold.
+    """
+    found = near_duplicates(docs).groupBy(F.col("doc_id").alias("gone_id"), F.col("row_key").alias("gone_key")).agg(
+        F.count("*").alias("copies"), F.min("component_id").alias("stays"))
+    found = found.withColumn("is_gone", ~F.col("gone_id").eqNullSafe(F.col("stays"))).where("is_gone OR copies > 1")
+    found = materialize(found.select("gone_id", "gone_key", "is_gone"), "near-copies")
+    listed, key, gone = KeyFilter(found, found["gone_key"]["a"]), text_key(docs["text"]), found.where("is_gone")
+    some = listed.possible(docs, key["a"]).join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]) & (key == gone["gone_key"]), "left_anti")
+    return some.dropDuplicates(["doc_id", "text"]).union(listed.unlisted(docs, key["a"]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

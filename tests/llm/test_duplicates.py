@@ -70,7 +70,7 @@ def test_near_duplicates_of_repeated_null_and_no_rows(spark):
     docs = frame(spark, [(1, "a b c d e f"), (1, "a b c d e f"), (None, "x y"), (None, "z")]).withColumn("node", F.lit(1))
     assert sorted(map(str, ngram_join.near_duplicates(docs).select("doc_id", "component_id").collect())) == sorted(
         ["Row(doc_id=1, component_id=1)"] * 2 + ["Row(doc_id=None, component_id=None)"] * 2)
-    assert ngram_join.keep_one_of_each(docs).count() == 4
+    assert ngram_join.keep_one_of_each(docs).count() == 3  # of the two equal rows one stays
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
