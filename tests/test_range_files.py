@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pitwatch.plans.range_files import align_range
 from pitwatch.sources.plain_files import read_exports
+from pitwatch.sources.snapshot_objects import read_snapshot_objects
 
 HEAD = "when,smokerTempDegF,unused\n"
 
@@ -64,3 +65,16 @@ def test_command_line(spark, tmp_path):
     main(["align-files", "--exports", folders["exports"], "--snapshots", folders["raw"], "--device", "p1", "--site", "here",
           "--range", "2021.11.09.12.00.00-2021.11.09.12.04.00", "--out", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_snapshots_are_listed_by_tasks(spark, tmp_path):
+    """Made-up files in nested folders; no plan keeps a list of the small files in the driver."""
+    for at, folder in enumerate(("a", "a/b", "c")):
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        (tmp_path / "raw" / folder / f"s {at}%20.json").write_bytes(b"" if at == 2 else b'{"x": "\xc3\xa9"}\n')
+    (tmp_path / "raw" / "_skipped.json").write_text("{}")
+    (tmp_path / "raw" / "other.txt").write_text("{}")
+    feed = read_snapshot_objects(spark, str(tmp_path / "raw"), "raw", "*.json")
+    assert not [path for path in feed.inputFiles() if path.endswith(".json")]
+    assert sorted((r.file_name, r.bucket, r.payload) for r in feed.where("landed_at > '2020-01-01'").collect()) == [
+        ("s 0%20.json", "raw", '{"x": "é"}\n'), ("s 1%20.json", "raw", '{"x": "é"}\n'), ("s 2%20.json", "raw", "")]
