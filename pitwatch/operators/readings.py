@@ -45,12 +45,16 @@ def occupied_buckets(readings: DataFrame, devices: DataFrame, width_s: int) -> D
     return seen.join(device_sites(devices), "device").select("site", "_b").distinct()
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Readings with ts and temp_f, without the fault value, distinct on (device, ts, temp_f)."""
+def valid_readings(readings: DataFrame) -> DataFrame:
+    """Readings with ts and temp_f, without the fault value; repeats stay."""
     return (readings.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull()
                            & (F.col("temp_f") != F.lit(FAULT_F)))
-            .select("device", "ts", "temp_f")
-            .distinct())
+            .select("device", "ts", "temp_f"))
+
+
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Valid readings, distinct on (device, ts, temp_f)."""
+    return valid_readings(readings).distinct()
 
 
 def stitch_exports(readings: DataFrame) -> DataFrame:

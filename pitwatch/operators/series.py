@@ -57,17 +57,26 @@ def with_session_start(df: DataFrame, keys: list[str], gap_s: int, ts: str = "ts
 
 
 def trailing_mean(df: DataFrame, keys: list[str], value: str, span_s: int, ts: str = "ts") -> DataFrame:
-    """Add ``baseline_n`` and ``baseline_mean``: count and mean of ``value`` over the
-    same key's rows with ts in [ts - span, ts), the current instant excluded.
+    """Add ``baseline_n`` and ``baseline_mean``: count and mean of the decimal ``value`` over
+    the same key's rows with ts in [ts - span, ts), the current instant excluded.
 
-    Each row is also copied into the next bucket of width ``span_s`` as context,
-    so a window inside one bucket sees everything it needs.
+    Each row enters the sum at its own instant and leaves it ``span_s`` later, in the next
+    bucket of that width. Running sums of both give the mean, so the work per row does not
+    depend on how many rows the span holds; decimals keep the sums exact.
     """
-    b = df.withColumn("_b", time_bucket(F.col(ts), span_s)).withColumn("_us", F.unix_micros(ts))
-    both = b.withColumn("_target", F.lit(True)).unionByName(
-        b.withColumn("_b", F.col("_b") + 1).withColumn("_target", F.lit(False)))
-    w = (Window.partitionBy(*keys, "_b").orderBy("_us")
-         .rangeBetween(-span_s * 1_000_000, -1))
-    return (both.withColumn("baseline_n", F.count(value).over(w))
-            .withColumn("baseline_mean", F.avg(value).over(w))
-            .where("_target").drop("_b", "_us", "_target"))
+    us, bucket = F.unix_micros(ts), time_bucket(F.col(ts), span_s)
+    event = lambda b, at, enters: F.struct(b.alias("_b"), at.alias("_us"), F.lit(enters).alias("_enters"))
+    events = df.withColumn("_e", F.explode(F.array(event(bucket, us, True), event(bucket + 1, us + span_s * 1_000_000, False)))) \
+        .select("*", "_e.*").drop("_e")
+    one, v = F.when(F.col(value).isNotNull(), 1), F.col(value)
+    w = Window.partitionBy(*keys, "_b").orderBy("_us")
+    before, all_rows = w.rangeBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def inside(x: Column) -> Column:
+        """The sum of ``x`` over what the bucket began with, what entered since and what left since."""
+        return (F.coalesce(F.sum(F.when(~F.col("_enters"), x)).over(all_rows), F.lit(0))
+                + F.coalesce(F.sum(F.when(F.col("_enters"), x).otherwise(-x)).over(before), F.lit(0)))
+
+    return (events.withColumns({"baseline_n": inside(one), "_sum": inside(v)}).where("_enters")
+            .withColumn("baseline_mean", F.when(F.col("baseline_n") > 0, F.col("_sum").cast("double") / F.col("baseline_n")))
+            .drop("_b", "_us", "_enters", "_sum"))

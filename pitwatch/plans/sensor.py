@@ -168,11 +168,11 @@ def daily_cook_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def anomaly_alerts(clean: DataFrame, drop_f: float = 25.0, window_s: int = 300, min_n: int = 10) -> DataFrame:
     """Readings more than ``drop_f`` below the probe's mean over the preceding ``window_s`` seconds."""
-    t = trailing_mean(clean.withColumn("_f", F.col("temp_f").cast("double")), ["device"], "_f", window_s)
+    t = trailing_mean(clean, ["device"], "temp_f", window_s)
     base = F.col("baseline_mean")
     return (t.where((F.col("baseline_n") >= min_n) & (F.col("temp_f") < base - drop_f))
             .select("device", "ts", "temp_f", base.alias("baseline_f"),
-                    (base - F.col("_f")).alias("drop_f")))
+                    (base - F.col("temp_f").cast("double")).alias("drop_f")))
 
 
 def sensor_anomaly_alerts_batch(spark: SparkSession, sf_dir: str) -> DataFrame:

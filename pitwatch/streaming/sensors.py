@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwatch.functions.names import local_date
-from pitwatch.operators.readings import clean_readings
+from pitwatch.operators.readings import clean_readings, valid_readings
 from pitwatch.plans.jobs import SENSOR_COLUMNS, append_new_rows
 from pitwatch.plans.sensor import anomaly_alerts
 from pitwatch.session import run_dir
@@ -41,6 +43,11 @@ def stream_sensor_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/sensor").select(*SENSOR_COLUMNS)
 
 
+def new_keys(batch: DataFrame) -> DataFrame:
+    """The (device, reading_date) of a batch's clean readings."""
+    return valid_readings(batch).select("device", local_date(F.col("ts")).alias("reading_date")).distinct()
+
+
 def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
     """Add the batch's clean readings to the store and recompute alerts where they can change.
 
@@ -52,17 +59,17 @@ def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
     new = clean_readings(batch).withColumn("reading_date", local_date(F.col("ts")))
     append_new_rows(new, store, ["device", "reading_date", "ts", "temp_f"], ["device", "reading_date"],
                     list_partitions=True)
-    touched = new.select("device", "reading_date").distinct()
-    targets = touched.unionByName(touched.select("device", F.date_add("reading_date", 1).alias("reading_date"))) \
-        .distinct()
-    context_days = targets.unionByName(targets.select("device", F.date_sub("reading_date", 1).alias("reading_date"))) \
-        .distinct()
-    # The partition keys of one batch are few; listing them lets the scan prune partitions.
-    keys = context_days.collect()
-    if not keys:
+    # The partition keys of one batch are few. They are listed once, without removing repeated
+    # readings first, and let the scan prune partitions.
+    touched = {(k.device, k.reading_date) for k in new_keys(batch).collect()}
+    if not touched:
         return
-    devices = sorted({k.device for k in keys})
-    dates = sorted({k.reading_date for k in keys})
+    day = dt.timedelta(days=1)
+    changed = touched | {(device, date + day) for device, date in touched}
+    keys = changed | {(device, date - day) for device, date in changed}
+    targets, context_days = (spark.createDataFrame(sorted(x), "device string, reading_date date") for x in (changed, keys))
+    devices = sorted({device for device, _ in keys})
+    dates = sorted({date for _, date in keys})
     stored = spark.read.parquet(store).where(F.col("device").isin(devices) & F.col("reading_date").isin(dates))
     context = stored.join(context_days, ["device", "reading_date"], "left_semi")
     fresh = (anomaly_alerts(context.select("device", "ts", "temp_f"))
@@ -73,7 +80,7 @@ def alert_batch(batch: DataFrame, store: str, alerts: str) -> None:
     markers = targets.select("device", "reading_date", F.lit(None).cast("timestamp").alias("ts"),
                              F.lit(None).cast("decimal(5,2)").alias("temp_f"),
                              F.lit(None).cast("double").alias("baseline_f"), F.lit(None).cast("double").alias("drop_f"))
-    (fresh.unionByName(markers).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.unionByName(markers).hint("rebalance", "device", "reading_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("device", "reading_date").parquet(alerts))
 
 

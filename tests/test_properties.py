@@ -2,15 +2,18 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwatch.operators.asof import bracket, site_anchors
 from pitwatch.operators.flatten import flatten_snapshots
 from pitwatch.operators.readings import registered_readings
-from pitwatch.operators.series import with_previous, with_session_start
+from pitwatch.operators.series import trailing_mean, with_previous, with_session_start
 from pitwatch.plans import jobs
+from pitwatch.plans.sensor import anomaly_alerts
 from pitwatch.sources import plain_files
 from pitwatch.sources.tables import read_table
 from tests.oracle import normalize
@@ -174,3 +177,24 @@ def test_bracket_matches_brute_force_on_a_hot_key(spark):
         x1 = ts[j] if j < len(ts) else None
         want.append((k, t, x0, x1))
     assert got == sorted(want)
+
+
+def test_trailing_mean_equals_plain_search(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2021, 10, 1, 0, 58)
+    rows = [("d" if rng.random() < 0.8 else "e", base + dt.timedelta(microseconds=rng.randrange(0, 1200, 5) * 1_000_000 + rng.choice((0, 0, 1))),
+             Decimal(rng.randrange(10_000, 40_000)) / 100) for _ in range(400)]
+    df = spark.createDataFrame(rows, "device string, ts timestamp, temp_f decimal(5,2)")
+    got = trailing_mean(df, ["device"], "temp_f", 300).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        near = [v for d, t, v in rows if d == r.device and r.ts - dt.timedelta(seconds=300) <= t < r.ts]
+        assert r.baseline_n == len(near)
+        assert r.baseline_mean == (pytest.approx(float(sum(near)) / len(near), rel=1e-14) if near else None)
+
+
+def test_a_drop_of_just_the_limit_is_no_alert(spark):
+    """Ten equal readings have exactly their own value as mean, however it is added up."""
+    base, value = dt.datetime(2021, 10, 1, 1), Decimal("200.63")
+    rows = [("d", base + dt.timedelta(seconds=s), value) for s in range(10)] + [("d", base + dt.timedelta(seconds=10), value - 25)]
+    assert anomaly_alerts(spark.createDataFrame(rows, "device string, ts timestamp, temp_f decimal(5,2)")).count() == 0
