@@ -12,6 +12,7 @@ from pitwatch.operators.readings import FAULT_F, clean_readings, device_sites, o
 from pitwatch.operators.series import trailing_mean, with_previous, with_session_start
 from pitwatch.plans.snapshots import flat_snapshots
 from pitwatch.plans.weather import daily_weather
+from pitwatch.session import run_dir
 from pitwatch.sources.tables import read_table
 
 SESSION_GAP_S = 30 * 60
@@ -95,11 +96,22 @@ def device_registry_check(spark: SparkSession, sf_dir: str) -> DataFrame:
                     F.col("known_site").isNotNull().alias("site_known"), "n_outside_install"))
 
 
+def export_ranges(readings: DataFrame) -> DataFrame:
+    """The time range in the name of each export of ``readings``: export_file, range_start and range_end.
+
+    There are thousands of readings to a name, so each name is read once and the ranges are written out.
+    """
+    names = readings.select("export_file").distinct().select("export_file", export_range(F.col("export_file")).alias("r"))
+    path = run_dir(readings.sparkSession, "export_ranges")
+    names.select("export_file", "r.*").write.parquet(path)
+    return readings.sparkSession.read.schema("export_file string, range_start timestamp, range_end timestamp").parquet(path)
+
+
 def export_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each export checked against the time range written in its name."""
-    rows = _readings(spark, sf_dir).select("device", "export_file", "ts").withColumn(
-        "_r", export_range(F.col("export_file")))
-    start, end, ts = F.col("_r.range_start"), F.col("_r.range_end"), F.col("ts")
+    readings = _readings(spark, sf_dir).select("device", "export_file", "ts")
+    rows = readings.join(export_ranges(readings), "export_file", "left")
+    start, end, ts = F.col("range_start"), F.col("range_end"), F.col("ts")
     outside = ts.isNotNull() & start.isNotNull() & ((ts < start) | (ts > end))
     return rows.groupBy("device", "export_file").agg(
         F.first(start).alias("range_start"), F.first(end).alias("range_end"),

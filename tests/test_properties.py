@@ -13,7 +13,7 @@ from pitwatch.operators.flatten import flatten_snapshots
 from pitwatch.operators.readings import registered_readings
 from pitwatch.operators.series import trailing_mean, with_previous, with_session_start
 from pitwatch.plans import jobs
-from pitwatch.plans.sensor import anomaly_alerts
+from pitwatch.plans.sensor import anomaly_alerts, export_ranges
 from pitwatch.sources import plain_files
 from pitwatch.sources.tables import read_table
 from tests.oracle import normalize
@@ -198,3 +198,11 @@ def test_a_drop_of_just_the_limit_is_no_alert(spark):
     base, value = dt.datetime(2021, 10, 1, 1), Decimal("200.63")
     rows = [("d", base + dt.timedelta(seconds=s), value) for s in range(10)] + [("d", base + dt.timedelta(seconds=10), value - 25)]
     assert anomaly_alerts(spark.createDataFrame(rows, "device string, ts timestamp, temp_f decimal(5,2)")).count() == 0
+
+
+def test_each_export_name_is_read_once(spark):
+    name = "p1_2021.11.09.12.00.00-2021.11.09.12.05.00_u.csv"
+    readings = spark.createDataFrame([(name,)] * 5 + [("other",)] * 3 + [(None,)], "export_file string")
+    got = {r.export_file: (r.range_start, r.range_end) for r in export_ranges(readings).collect()}
+    assert export_ranges(readings).count() == 3
+    assert got == {name: (dt.datetime(2021, 11, 9, 19), dt.datetime(2021, 11, 9, 19, 5)), "other": (None, None), None: (None, None)}
