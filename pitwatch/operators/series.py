@@ -42,18 +42,15 @@ def with_session_start(df: DataFrame, keys: list[str], gap_s: int, ts: str = "ts
     gaps are at most ``gap_s`` seconds. A new run starts after any longer gap.
     ``end`` is as in ``with_previous``.
     """
-    prev = with_previous(df, keys, ts, "_prev", width_s, end)
-    gap = (F.unix_micros(ts) - F.unix_micros("_prev")) > gap_s * 1_000_000
-    flagged = prev.withColumn("_start", F.when(F.col("_prev").isNull() | gap, F.col(ts))) \
-        .withColumn("_b", time_bucket(F.col(ts), width_s))
-    inner = Window.partitionBy(*keys, "_b").orderBy(ts)
-    local = flagged.withColumn("_local", F.max("_start").over(inner))
-    summary = flagged.groupBy(*keys, "_b").agg(F.max("_start").alias("_last"))
-    earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier)).drop("_last")
-    return (local.join(carried, [*keys, "_b"], "left")
-            .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop("_prev", "_start", "_b", "_local", "_carry"))
+    # No gap inside a bucket of that width is long enough, so runs begin with the first row of a
+    # bucket, and one row for each bucket tells where.
+    b = df.withColumn("_b", time_bucket(F.col(ts), min(width_s, gap_s)))
+    buckets = b.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"), F.max(end or ts).alias("_end"))
+    series = Window.partitionBy(*keys).orderBy("_b")
+    gap = F.unix_micros("_first") - F.unix_micros(F.lag("_end").over(series))
+    starts = buckets.withColumn("_start", F.when(gap.isNull() | (gap > gap_s * 1_000_000), F.col("_first")))
+    runs = starts.select(*keys, "_b", F.last("_start", ignorenulls=True).over(series).alias(out))
+    return b.join(runs, [*keys, "_b"], "left").drop("_b")
 
 
 def trailing_mean(df: DataFrame, keys: list[str], value: str, span_s: int, ts: str = "ts") -> DataFrame:
