@@ -14,6 +14,7 @@ from pitwatch.operators.readings import registered_readings
 from pitwatch.operators.series import trailing_mean, with_previous, with_session_start
 from pitwatch.plans import jobs
 from pitwatch.plans.sensor import anomaly_alerts, export_ranges
+from pitwatch.session import keep_tasks_small
 from pitwatch.sources import plain_files
 from pitwatch.sources.tables import read_table
 from tests.oracle import normalize
@@ -206,3 +207,15 @@ def test_each_export_name_is_read_once(spark):
     got = {r.export_file: (r.range_start, r.range_end) for r in export_ranges(readings).collect()}
     assert export_ranges(readings).count() == 3
     assert got == {name: (dt.datetime(2021, 11, 9, 19), dt.datetime(2021, 11, 9, 19, 5)), "other": (None, None), None: (None, None)}
+
+
+def test_tasks_grow_in_number_not_in_size(spark):
+    keys = {"spark.sql.files.maxPartitionBytes": "128MB", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8"}
+    session = spark.newSession()
+    for key, value in keys.items():
+        session.conf.set(key, value)
+    keep_tasks_small(session, 4 << 30)
+    assert [session.conf.get(key) for key in keys] == [str(16 << 20), "1m", "1024"]
+    keep_tasks_small(session, 1)
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "1024"
