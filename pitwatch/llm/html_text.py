@@ -1,10 +1,13 @@
 """The main text of web pages.
 
-A page is read as text blocks. Blocks inside menus, headers, forms, adverts and
-the like are dropped by their markup. Where a page marks its article, the article's
-blocks are its text. Other blocks are compared with the page of the same host
-whose address is nearest: lines that both have in the same order belong to the
-site, not to the page, and are deleted.
+A page is read as lines, its text blocks. Every page is compared with the page of
+the same host whose address is nearest and whose lines differ: lines that both have
+in the same order belong to the site, not to the page, and are deleted.
+
+Markup settles what it names. Lines inside menus, headers, forms, adverts and the
+like are never text. Where a page marks its article, lines outside it are not text
+either, and its headings, paragraphs, lists and tables are, even if another article
+repeats them.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ PLACED = frozenset("""area bar block bottom box center column container content
 #: Elements that hold the text. They are dropped for their class only inside another, as a reader's comment.
 ARTICLE = frozenset(("article", "main"))
 KEPT = frozenset(("html", "body"))
+#: Elements in an article that hold what its author wrote.
+WRITTEN = frozenset("blockquote dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table ul".split())
 #: Elements that do not end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr output q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -65,17 +70,17 @@ def is_named(names: str, marks: frozenset[str]) -> bool:
 
 
 class BlockReader(HTMLParser):
-    """Collects (text, is in an article) for each block outside dropped elements."""
+    """Collects (text, is in an article, is written by its author) for each block outside dropped elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
+        self.blocks: list[tuple[str, bool, bool]] = []
         self.held: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # name, whether content is dropped, whether in an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # name; whether content is dropped, in an article, written by its author
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.held).split()):
-            self.blocks.append((text, bool(self.open) and self.open[-1][2]))
+            self.blocks.append((text, *(self.open[-1][2:] if self.open else (False, False))))
         self.held = []
 
     def _shut(self, at: int) -> None:
@@ -94,14 +99,14 @@ class BlockReader(HTMLParser):
                     break
         if tag in VOID:
             return
-        _, dropped, inside = self.open[-1] if self.open else ("", False, False)
+        _, dropped, inside, written = self.open[-1] if self.open else ("", False, False, False)
         outermost = tag in ARTICLE and not inside
         inside = inside or tag in ARTICLE
         if not dropped and not outermost and tag not in KEPT:
             marked = any(is_named(v, REPLIES if tag in ARTICLE else AROUND) for k, v in attrs if k in ("class", "id", "role") and v)
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
             dropped = tag in DROPPED or hidden or marked or tag == "header" and not inside
-        self.open.append((tag, dropped, inside))
+        self.open.append((tag, dropped, inside, written or inside and tag in WRITTEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -118,14 +123,21 @@ class BlockReader(HTMLParser):
             self.held.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[str], bool]:
-    """A page's blocks and whether they are its marked article; a null or empty page has none."""
+def page_lines(html: str | None) -> list[tuple[str, bool | None]]:
+    """A page's lines, each with whether markup makes it text; None leaves that to the comparison with other pages."""
     reader = BlockReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    article = [text for text, inside in reader.blocks if inside]
-    return (article, True) if article else ([text for text, _ in reader.blocks], False)
+    if not any(inside for _, inside, _ in reader.blocks):
+        return [(text, None) for text, _, _ in reader.blocks]
+    return [(text, (written or None) if inside else False) for text, inside, written in reader.blocks]
+
+
+def page_blocks(html: str | None) -> tuple[list[str], bool]:
+    """A page's lines that can be text and whether they are its marked article; a null or empty page has none."""
+    lines = page_lines(html)
+    return [text for text, is_text in lines if is_text is not False], any(is_text is not None for _, is_text in lines)
 
 
 def common_lines(a: list[int], b: list[int]) -> list[int]:
@@ -155,32 +167,32 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
     return found[::-1]
 
 
-@F.pandas_udf(StructType().add("marked", BooleanType()).add("lines", ArrayType(LongType())))
+@F.pandas_udf(StructType().add("lines", ArrayType(LongType())).add("is_text", ArrayType(BooleanType())))
 def _line_hashes(html: pd.Series) -> pd.DataFrame:
-    rows = [page_blocks(x) for x in html]
-    return pd.DataFrame({"marked": [m for _, m in rows],
-                         "lines": [[xxhash.xxh3_64_intdigest(b.encode("utf-8", "replace")) - (1 << 63) for b in t] for t, _ in rows]})
+    rows = [page_lines(x) for x in html]
+    return pd.DataFrame({"lines": [[xxhash.xxh3_64_intdigest(b.encode("utf-8", "replace")) - (1 << 63) for b, _ in t] for t in rows],
+                         "is_text": [[x for _, x in t] for t in rows]})
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
-def _shared_lines(lines: pd.Series, near: pd.Series, other: pd.Series) -> pd.Series:
-    def shared(own: list[int], *pages: list[int] | None) -> list[int]:
-        for page in pages:
+def _shared_lines(lines: pd.Series, is_text: pd.Series, near: pd.Series, other: pd.Series) -> pd.Series:
+    def shared(own: list[int], is_text: list[bool | None], *pages: list[int] | None) -> list[int]:
+        undecided = {i for i, x in enumerate(is_text) if x is None}
+        for page in pages if undecided else ():
             if page is not None:
-                found = common_lines(list(own), list(page))
-                if len(found) < len(own):  # else it is a copy, which says nothing about the site
-                    return found
+                found = set(common_lines(list(own), list(page)))
+                if any(i not in found for i, x in enumerate(is_text) if x is None or x):  # else it has the same text, which says nothing about the site
+                    return sorted(found & undecided)
         return []
 
-    return pd.Series([shared(*x) for x in zip(lines, near, other)], dtype=object)
+    return pd.Series([shared(*x) for x in zip(lines, is_text, near, other)], dtype=object)
 
 
 @F.pandas_udf(StringType())
 def _text(html: pd.Series, deleted: pd.Series) -> pd.Series:
     def text(page: str | None, gone: list[int] | None) -> str:
-        blocks, _ = page_blocks(page)
         gone = set() if gone is None else set(gone)
-        return " ".join(b for i, b in enumerate(blocks) if i not in gone)
+        return " ".join(b for i, (b, is_text) in enumerate(page_lines(page)) if is_text is not False and i not in gone)
 
     return pd.Series([text(*x) for x in zip(html, deleted)], dtype=object)
 
@@ -205,29 +217,28 @@ def with_neighbours(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
 
 
 def site_lines(pages: DataFrame) -> DataFrame:
-    """page_key and the numbers of the blocks to delete, for pages that share lines with a neighbour.
+    """page_key and the numbers of the lines to delete, for pages that share lines with a neighbour.
 
-    Only pages without a marked article are compared. Copies under several addresses of a host
-    are compared once, by the first of them, so a page's neighbours always differ from it. Of
-    the two in path order, the one with the longer common path comes first; a page that holds
-    all of a page's lines says nothing about the site and is passed over.
+    Every page with lines is compared. Copies under several addresses of a host are compared
+    once, by the first of them, so a page's neighbours always differ from it. Of the two in path
+    order, the one with the longer common path comes first; a page that holds all of a page's
+    text says nothing about the site and is passed over.
     """
     lines = pages.select(text_key(F.col("url"), F.col("html")).alias("page_key"), host_of(F.col("url")).alias("host"),
                          path_of(F.col("url")).alias("path"), _line_hashes("html").alias("read"))
-    open_pages = materialize(lines.where("NOT read.marked AND size(read.lines) > 0").select(
-        "host", "path", "page_key", "read.lines", text_key(F.col("read.lines")).alias("lines_key")), "open-pages")
-    different = open_pages.groupBy("host", "lines_key").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
-    near = with_neighbours(different, ["host", "path", "lines_key"], "lines")
+    read = materialize(lines, "page-lines").where("size(read.lines) > 0").withColumn("lines_key", text_key(F.col("read")))
+    different = read.groupBy("host", "lines_key").agg(F.min("path").alias("path"), F.first("read").alias("read"))
+    near = with_neighbours(different, ["host", "path", "lines_key"], "read")
     split = lambda path: F.split(path, "/")
     common = lambda other: F.size(F.filter(F.arrays_zip(split("path").alias("a"), split(other["path"]).alias("b")),
                                            lambda x: x["a"] == x["b"]))
-    same = lambda other: F.when(other["host"] == F.col("host"), other["lines"])
+    same = lambda other: F.when(other["host"] == F.col("host"), other["read"]["lines"])
     before, after = F.col("before"), F.col("after")
     first = F.coalesce(common(before), F.lit(-1)) >= F.coalesce(common(after), F.lit(-1))
-    deleted = _shared_lines("lines", F.when(first, same(before)).otherwise(same(after)),
+    deleted = _shared_lines("read.lines", "read.is_text", F.when(first, same(before)).otherwise(same(after)),
                             F.when(first, same(after)).otherwise(same(before)))
     found = materialize(near.select("host", "lines_key", deleted.alias("deleted")).where("size(deleted) > 0"), "shared-lines")
-    return open_pages.select("page_key", "host", "lines_key").join(found, ["host", "lines_key"]).select("page_key", "deleted")
+    return read.select("page_key", "host", "lines_key").join(found, ["host", "lines_key"]).select("page_key", "deleted")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

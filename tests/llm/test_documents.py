@@ -40,6 +40,21 @@ def test_copies_of_a_page_lose_the_lines_of_their_site(spark):
     assert html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").limit(0)).count() == 0
 
 
+def test_marked_articles_lose_the_lines_of_their_site(spark):
+    page = lambda i: (f"<div>Our site</div><article><h1>News</h1><div>Share this story</div><p>As ever.</p><p>Text {i}</p>"
+                      f"<div>By author {i}</div><div>Read more</div></article><div>Call us</div>")
+    rows = [(i, f"http://a.org/{i:02}", page(5 if 3 <= i <= 9 else i)) for i in range(14)]
+    rows += [(50, "http://b.org/1", page(1)), (60, "http://c.org/1", page(1)), (61, "http://c.org/2", page(1) + "<div>Other advert</div>"),
+             (62, "http://d.org/1", page(1)), (63, "http://d.org/2", "<div>Our site</div><div>Index</div><div>Call us</div>")]
+    found = {r.page_id: r.text for r in html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)).collect()}
+    for i in range(14):
+        n = 5 if 3 <= i <= 9 else i
+        assert found[i] == f"News As ever. Text {n} By author {n}"  # what the author wrote stays, though every page has it
+    whole = "News Share this story As ever. Text 1 By author 1 Read more"
+    assert found[50] == found[60] == found[61] == found[62] == whole  # no other page, the same article, nothing shared in the article
+    assert found[63] == "Index"
+
+
 def test_article_keeps_its_paragraphs_and_loses_reader_comments():
     page = """<main class="content"><article class="post-notice"><h1>Title</h1><p class="share-price">Up 3%</p><div class="related-work">Earlier</div>
         <p class="newsletterArchive">Kept</p><div class="ad-slot-top">Buy</div><div id="commentList">Me too</div>
