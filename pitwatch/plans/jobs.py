@@ -27,7 +27,7 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: list[str],
-                    fmt: str = "parquet", schema: T.StructType | None = None, list_partitions: bool = False,
+                    fmt: str = "parquet", schema: T.StructType | None = None, list_partitions: bool = False, dealt: bool = False,
                     **options: str) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
@@ -36,7 +36,8 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
     ``list_partitions`` (for small micro-batches) the partition values of the
     new rows are listed and the existing table is read only there. Otherwise its
     key columns are read in full, which costs less than a second pass over a
-    large input. A table whose first write had no rows counts as empty.
+    large input. A table whose first write had no rows counts as empty. ``dealt`` rows already
+    lie together by partition value, so the first write needs no shuffle for that.
     """
     existing = read_or_none(df.sparkSession, path, fmt, schema or df.schema, **options)
     new = df
@@ -49,7 +50,8 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], partition_by: lis
         new = df.join(existing.select(*keys), on, "left_anti")
     # Rebalance lets adaptive execution split a hot partition value over several writers
     # and merge small ones, so output files stay near the advisory size either way.
-    (new.hint("rebalance", *partition_by).write.mode("append").options(**options)
+    placed = new if dealt and existing is None else new.hint("rebalance", *partition_by)
+    (placed.write.mode("append").options(**options)
      .partitionBy(*partition_by).format(fmt).save(path))
 
 

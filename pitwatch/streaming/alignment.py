@@ -38,10 +38,10 @@ def emit_final(spark: SparkSession, readings_store: str, anchor_table: str, prog
     """Append aligned rows for stored readings not yet emitted whose value can no longer change.
 
     With a ``horizon``, only readings older than the latest weather landing
-    minus the horizon are final. ``since`` (the previous cutoff) and
-    ``batch_dates`` (dates the current batch stored) bound the partitions
-    looked at; without them every stored reading is considered. Returns the
-    cutoff used.
+    minus the horizon are final. ``since`` (the previous cutoff, up to which every
+    stored reading has been emitted) and ``batch_dates`` (dates the current batch
+    stored) bound the partitions looked at; without them every stored reading is
+    considered. Returns the cutoff used.
     """
     stored = read_parquet_or_none(spark, readings_store)
     if stored is None:
@@ -53,8 +53,8 @@ def emit_final(spark: SparkSession, readings_store: str, anchor_table: str, prog
             return since
         cutoff = landed - _interval(horizon)
     scope = F.lit(True)
-    if cutoff is not None and since is not None:
-        lower = (since - dt.timedelta(days=1)).date()
+    if since is not None:
+        lower = (since - dt.timedelta(days=2)).date()  # Denver's date is at most two days behind the host's
         scope = F.col("reading_date") >= F.lit(lower)
         if batch_dates is not None:
             scope = scope | F.col("reading_date").isin([r[0] for r in batch_dates.collect()])
@@ -84,10 +84,10 @@ def _interval(text: str) -> dt.timedelta:
 def store_readings_batch(batch: DataFrame, devices: DataFrame, store: str) -> DataFrame:
     """Append the batch's kept readings of registered devices to the store; returns their dates."""
     kept = (batch.where(F.col("ts").isNotNull() & F.col("temp_f").isNotNull())
-            .select("device", "ts", "temp_f", "unused").distinct()
-            .join(device_sites(devices), "device")
-            .withColumn("reading_date", local_date(F.col("ts"))))
-    append_new_rows(kept, store, READING_KEY, ["reading_date"], list_partitions=True)
+            .select("device", "ts", "temp_f", "unused", local_date(F.col("ts")).alias("reading_date"))
+            .repartition("reading_date", "device").distinct()
+            .join(F.broadcast(device_sites(devices)), "device"))
+    append_new_rows(kept, store, READING_KEY, ["reading_date"], list_partitions=True, dealt=True)
     return kept.select("reading_date").distinct()
 
 
@@ -107,7 +107,7 @@ def align_streams(spark: SparkSession, source: str, readings_glob: str, feed_glo
 
     run_until_caught_up(feed_stream(spark, source, READINGS_SCHEMA, readings_glob).writeStream.foreachBatch(batch),
                         f"{out}/checkpoint_readings")
-    emit_final(spark, store, anchors, progress, aligned, None)
+    emit_final(spark, store, anchors, progress, aligned, None, since=last_cutoff.get("at"))
     return aligned
 
 
