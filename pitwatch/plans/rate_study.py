@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwatch.operators.readings import clean_readings
+from pitwatch.operators.readings import valid_readings
 from pitwatch.operators.series import time_bucket
 from pitwatch.plans.sensor import SESSION_GAP_S
 from pitwatch.plans.sensor_sql import SESSIONS_SQL
@@ -14,7 +14,7 @@ from pitwatch.sources.tables import read_table
 INTERVALS_S = (10, 30, 60, 120, 300, 600)
 
 
-def thinning_errors(clean: DataFrame, intervals_s: tuple[int, ...] = INTERVALS_S, gap_s: int = SESSION_GAP_S) -> DataFrame:
+def thinning_errors(readings: DataFrame, intervals_s: tuple[int, ...] = INTERVALS_S, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Per device and interval: readings kept, estimated and left open, and the errors of the estimates.
 
     Of every window of ``interval_s`` seconds the earliest reading is kept. The others are
@@ -23,12 +23,17 @@ def thinning_errors(clean: DataFrame, intervals_s: tuple[int, ...] = INTERVALS_S
     All grids are measured in one pass. Their windows fit into those of the widest interval,
     whose first reading is kept on every grid: so a device's series is cut there, and a cut
     needs only the first reading of the next. ``gap_s`` ends a cook and must exceed that width.
+
+    ``readings`` are valid ones; repeats count once. They are dealt by device and cut before
+    anything else, so the one shuffle serves repeats, means and estimates alike.
     """
     width = max(intervals_s)
     if gap_s <= width or any(width % i for i in intervals_s):
         raise ValueError("every interval must divide the widest, which must be shorter than the gap between cooks")
-    points = (clean.groupBy("device", "ts").agg(F.avg(F.col("temp_f").cast("double")).alias("f"))
-              .select("device", time_bucket(F.col("ts"), width).alias("b"), F.unix_micros("ts").alias("t"), "f"))
+    # Rows without a device would leave in the join below; dropped here, both its sides share one shuffle.
+    dealt = readings.select("device", "ts", "temp_f", time_bucket(F.col("ts"), width).alias("b")).dropna(subset=["device", "b"]).repartition("device", "b")
+    points = (dealt.distinct().groupBy("device", "b", "ts").agg(F.avg(F.col("temp_f").cast("double")).alias("f"))
+              .select("device", "b", F.unix_micros("ts").alias("t"), "f"))
     point = F.struct("t", "f")
     cuts = points.groupBy("device", "b").agg(F.min(point).alias("first"), F.max("t").alias("last_t"))
     upcoming = F.lead("first").over(Window.partitionBy("device").orderBy("b"))
@@ -59,7 +64,7 @@ def thinning_errors(clean: DataFrame, intervals_s: tuple[int, ...] = INTERVALS_S
 
 def rate_step_down_study(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Errors of every probe's series when thinned to one reading in 10 seconds up to 10 minutes."""
-    return thinning_errors(clean_readings(read_table(spark, sf_dir, "sensor_readings")))
+    return thinning_errors(valid_readings(read_table(spark, sf_dir, "sensor_readings")))
 
 
 RATE_STEP_DOWN_STUDY_SQL = "WITH " + SESSIONS_SQL + f""",
