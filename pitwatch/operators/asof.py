@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pitwatch.functions.temperature import epoch_seconds, interpolate_hundredths, kelvin_to_fahrenheit_2dp
 
 DEFAULT_BUCKET_SECONDS = 60
+DAY_S = 24 * 3600
 
 
 def _bucket(ts: Column, width_s: int) -> Column:
@@ -30,33 +31,32 @@ def site_anchors(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y"), *keep))
 
 
-def _intervals(anchors: DataFrame, keys: list[str], width_s: int) -> DataFrame:
-    """Every interval of each key with the bucket ``_b`` in which it starts.
-
-    The first interval of a key starts before all buckets and has no x0; the last has no x1.
-    """
-    w = Window.partitionBy(*keys).orderBy("at")
-    ends = anchors.select(*keys, "at", "y", F.lead("at").over(w).alias("next_at"), F.lead("y").over(w).alias("next_y"),
-                          F.lag("at").over(w).isNull().alias("is_first"))
-    none = F.lit(None)
-    own = F.struct(_bucket(F.col("at"), width_s).alias("_b"), F.col("at").alias("x0"), F.col("y").alias("y0"),
-                   F.col("next_at").alias("x1"), F.col("next_y").alias("y1"))
-    opening = F.struct(F.lit(-2**63).cast("long").alias("_b"), none.cast("timestamp").alias("x0"), none.cast(anchors.schema["y"].dataType).alias("y0"),
-                       F.col("at").alias("x1"), F.col("y").alias("y1"))
-    return ends.select(*keys, F.explode(F.when(F.col("is_first"), F.array(opening, own)).otherwise(F.array(own))).alias("i")).select(*keys, "i.*")
-
-
 def carried_intervals(anchors: DataFrame, occupied: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The intervals that points of each (key, ``_b``) can lie in: keys, _b, x0, y0, x1 and y1.
 
     ``anchors`` has ``keys``, ``at`` and ``y`` with one row per (keys, at); ``occupied`` has
-    the buckets that hold points, once each. Intervals of one bucket do not overlap.
+    the buckets that hold points, once each. Intervals of one bucket do not overlap. The first
+    interval of a key has no x0, the last no x1.
+
+    No task holds a whole series: neighbours are looked up within each day, and the first and
+    last anchor of every day are carried to the days around it.
     """
-    starts = _intervals(anchors, keys, width_s).select(*keys, "_b", F.struct("x0", "y0", "x1", "y1").alias("i"))
-    rows = starts.unionByName(occupied.select(*keys, "_b"), allowMissingColumns=True)
-    # An occupied bucket comes before the intervals that start in it, so it gets the latest earlier one.
-    under_way = Window.partitionBy(*keys).orderBy("_b", F.col("i").isNotNull(), "i.x0").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(*keys, "_b", F.last("i", ignorenulls=True).over(under_way).alias("i")).where("i is not null").select(*keys, "_b", "i.*")
+    day = F.floor(F.col("_b") / max(1, DAY_S // width_s)).alias("_day")
+    rows = (anchors.select(*keys, _bucket(F.col("at"), width_s).alias("_b"), F.struct("at", "y").alias("a"))
+            .unionByName(occupied.select(*keys, "_b"), allowMissingColumns=True).select("*", day)
+            .dropna(subset=[*keys, "_day"]))  # as the join below would, so that both its sides share the work before it
+    days = rows.groupBy(*keys, F.col("_day").alias("_b")).agg(F.min("a").alias("first"), F.max("a").alias("last"))
+    earlier, later = (Window.partitionBy(*keys).orderBy(d).rowsBetween(Window.unboundedPreceding, -1) for d in (F.asc("_b"), F.desc("_b")))
+    days = days.select(*keys, F.col("_b").alias("_day"), F.last("last", ignorenulls=True).over(earlier).alias("before"), F.last("first", ignorenulls=True).over(later).alias("after"))
+    # An occupied bucket comes before the anchors in it, so it gets the interval under way when it begins.
+    inside, is_anchor = Window.partitionBy(*keys, "_day"), F.col("a").isNotNull()
+    so_far = inside.orderBy("_b", is_anchor, "a.at").rowsBetween(Window.unboundedPreceding, 0)
+    to_come = inside.orderBy(F.desc("_b"), is_anchor.desc(), F.desc("a.at")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.join(days, [*keys, "_day"]).select(
+        *keys, "_b", F.coalesce(F.last("a", ignorenulls=True).over(so_far), "before").alias("from"),
+        F.coalesce(F.last("a", ignorenulls=True).over(to_come), "after").alias("to"))
+    return ends.where(F.col("from").isNotNull() | F.col("to").isNotNull()).select(
+        *keys, "_b", F.col("from.at").alias("x0"), F.col("from.y").alias("y0"), F.col("to.at").alias("x1"), F.col("to.y").alias("y1"))
 
 
 def bracket(points: DataFrame, anchors: DataFrame, keys: list[str], ts: str = "ts",

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pitwatch.plans import alignment, sensor, weather
+from pitwatch.plans import alignment, rate_study, sensor, weather
 
 
 def _plan(df) -> str:
@@ -45,6 +45,18 @@ def test_windows_over_readings_are_bucketed(spark, small_dir, query):
             assert order in ("_b", "at"), (partition, order)
 
 
+def test_no_task_sorts_all_anchors_of_a_site(spark, small_dir):
+    specs = _window_specs(_plan(alignment.align_sensor_weather(spark, small_dir)))
+    assert specs and not any(partition == ["site"] and order == "at" for partition, order in specs)
+    assert any(partition == ["site", "_day"] for partition, _ in specs)
+
+
+def test_thinned_series_need_one_shuffle_of_the_readings(spark, small_dir):
+    plan = _plan(rate_study.rate_step_down_study(spark, small_dir))
+    dealt_by = {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)}
+    assert dealt_by == {"device, b", "device"}  # by device alone go the first readings of windows and the results
+
+
 def test_readings_scan_is_pruned_and_filtered(spark, small_dir):
     plan = _plan(alignment.align_sensor_weather(spark, small_dir))
     scan = [line for line in plan.split("\n") if "sensor_readings.parquet" in line][0]
