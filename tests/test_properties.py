@@ -217,5 +217,7 @@ def test_tasks_grow_in_number_not_in_size(spark):
         session.conf.set(key, value)
     keep_tasks_small(session, 4 << 30)
     assert [session.conf.get(key) for key in keys] == [str(16 << 20), "1m", "1024"]
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB")
     keep_tasks_small(session, 1)
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == str(4 << 20)
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "1024"
