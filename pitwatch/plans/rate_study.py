@@ -31,7 +31,7 @@ def thinning_errors(readings: DataFrame, intervals_s: tuple[int, ...] = INTERVAL
     if gap_s <= width or any(width % i for i in intervals_s):
         raise ValueError("every interval must divide the widest, which must be shorter than the gap between cooks")
     # Rows without a device would leave in the join below; dropped here, both its sides share one shuffle.
-    dealt = readings.select("device", "ts", "temp_f", time_bucket(F.col("ts"), width).alias("b")).dropna(subset=["device", "b"]).repartition("device", "b")
+    dealt = readings.select("device", "ts", "temp_f", time_bucket(F.col("ts"), width).alias("b")).where("device IS NOT NULL AND b IS NOT NULL").repartition("device", "b")
     points = (dealt.distinct().groupBy("device", "b", "ts").agg(F.avg(F.col("temp_f").cast("double")).alias("f"))
               .select("device", "b", F.unix_micros("ts").alias("t"), "f"))
     point = F.struct("t", "f")
