@@ -44,7 +44,7 @@ def carried_intervals(anchors: DataFrame, occupied: DataFrame, keys: list[str],
     day = F.floor(F.col("_b") / max(1, DAY_S // width_s)).alias("_day")
     rows = (anchors.select(*keys, _bucket(F.col("at"), width_s).alias("_b"), F.struct("at", "y").alias("a"))
             .unionByName(occupied.select(*keys, "_b"), allowMissingColumns=True).select("*", day)
-            .dropna(subset=[*keys, "_day"]))  # as the join below would, so that both its sides share the work before it
+            .where(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, "_day"])))  # as the join below would, so that both its sides share the work before it
     days = rows.groupBy(*keys, F.col("_day").alias("_b")).agg(F.min("a").alias("first"), F.max("a").alias("last"))
     earlier, later = (Window.partitionBy(*keys).orderBy(d).rowsBetween(Window.unboundedPreceding, -1) for d in (F.asc("_b"), F.desc("_b")))
     days = days.select(*keys, F.col("_b").alias("_day"), F.last("last", ignorenulls=True).over(earlier).alias("before"), F.last("first", ignorenulls=True).over(later).alias("after"))
