@@ -58,21 +58,23 @@ def trailing_mean(df: DataFrame, keys: list[str], value: str, span_s: int, ts: s
     the same key's rows with ts in [ts - span, ts), the current instant excluded.
 
     Each row enters the sum at its own instant and leaves it ``span_s`` later, in the next
-    bucket of that width. Running sums of both give the mean, so the work per row does not
-    depend on how many rows the span holds; decimals keep the sums exact.
+    bucket of that width. What has entered since the bucket began and what is yet to leave in it
+    give the mean, so the work per row does not depend on how many rows the span holds;
+    decimals keep the sums exact.
     """
     us, bucket = F.unix_micros(ts), time_bucket(F.col(ts), span_s)
     event = lambda b, at, enters: F.struct(b.alias("_b"), at.alias("_us"), F.lit(enters).alias("_enters"))
     events = df.withColumn("_e", F.explode(F.array(event(bucket, us, True), event(bucket + 1, us + span_s * 1_000_000, False)))) \
         .select("*", "_e.*").drop("_e")
     one, v = F.when(F.col(value).isNotNull(), 1), F.col(value)
-    w = Window.partitionBy(*keys, "_b").orderBy("_us")
-    before, all_rows = w.rangeBetween(Window.unboundedPreceding, -1), w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys, "_b")
+    before = w.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    not_before = w.orderBy(F.desc("_us")).rangeBetween(Window.unboundedPreceding, 0)
 
     def inside(x: Column) -> Column:
-        """The sum of ``x`` over what the bucket began with, what entered since and what left since."""
-        return (F.coalesce(F.sum(F.when(~F.col("_enters"), x)).over(all_rows), F.lit(0))
-                + F.coalesce(F.sum(F.when(F.col("_enters"), x).otherwise(-x)).over(before), F.lit(0)))
+        """The sum of ``x`` over what entered before and what leaves no earlier than now."""
+        return (F.coalesce(F.sum(F.when(~F.col("_enters"), x)).over(not_before), F.lit(0))
+                + F.coalesce(F.sum(F.when(F.col("_enters"), x)).over(before), F.lit(0)))
 
     return (events.withColumns({"baseline_n": inside(one), "_sum": inside(v)}).where("_enters")
             .withColumn("baseline_mean", F.when(F.col("baseline_n") > 0, F.col("_sum").cast("double") / F.col("baseline_n")))
