@@ -68,9 +68,13 @@ def candidates(files: DataFrame) -> DataFrame:
 
 
 def choose_copies(cands: DataFrame) -> DataFrame:
-    """One candidate per (site, polled_at): earliest landed, raw first, smallest name."""
+    """One candidate per (site, polled_at): earliest landed, raw first, smallest name.
+
+    Candidates are dealt out before they are compared. There are few copies to leave out early,
+    and the tasks that read the files would sort whole payloads for it, however large a file is.
+    """
     order = F.struct(F.col("landed_at"), (F.col("bucket") != "raw").alias("not_raw"), F.col("file_name"))
-    return (cands.groupBy("site", "polled_at")
+    return (cands.repartition("site", "polled_at").groupBy("site", "polled_at")
             .agg(F.min_by(F.struct("landed_at", "bucket", "file_name", "payload"), order).alias("c"))
             .select("site", "polled_at", "c.*"))
 

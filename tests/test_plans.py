@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from pitwatch.operators.flatten import chosen_copies
 from pitwatch.plans import alignment, rate_study, sensor, weather
+from pitwatch.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -74,3 +76,10 @@ def test_readings_are_never_shuffled_by_site_alone(spark, small_dir, query):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     by_site = [node for node in plan.split("\n\n") if re.search(r"Arguments: hashpartitioning\(site#\d+, \d+\)", node)]
     assert by_site and not any("temp_f#" in node for node in by_site)
+
+
+def test_files_are_read_without_sorting_their_payloads(spark, small_dir):
+    plan = _plan(chosen_copies(read_table(spark, small_dir, "snapshot_files")))
+    # Plans are printed from the result down to the files.
+    above, below = plan.rsplit("Exchange", 1)
+    assert "SortAggregate" in above and "Sort" not in below
