@@ -31,6 +31,17 @@ def site_anchors(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                     kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y"), *keep))
 
 
+def day_edges(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each (keys, ``_day``) of ``rows``: the last ``a`` of the days before it and the first of those after it.
+
+    ``a`` is a struct that begins with its time, or null. The windows hold one row for each day.
+    """
+    days = rows.groupBy(*keys, F.col("_day").alias("_b")).agg(F.min("a").alias("first"), F.max("a").alias("last"))
+    earlier, later = (Window.partitionBy(*keys).orderBy(d).rowsBetween(Window.unboundedPreceding, -1) for d in (F.asc("_b"), F.desc("_b")))
+    return days.select(*keys, F.col("_b").alias("_day"), F.last("last", ignorenulls=True).over(earlier).alias("before"),
+                       F.last("first", ignorenulls=True).over(later).alias("after"))
+
+
 def carried_intervals(anchors: DataFrame, occupied: DataFrame, keys: list[str], width_s: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The intervals that points of each (key, ``_b``) can lie in: keys, _b, x0, y0, x1 and y1.
 
@@ -44,15 +55,13 @@ def carried_intervals(anchors: DataFrame, occupied: DataFrame, keys: list[str],
     day = F.floor(F.col("_b") / max(1, DAY_S // width_s)).alias("_day")
     rows = (anchors.select(*keys, _bucket(F.col("at"), width_s).alias("_b"), F.struct("at", "y").alias("a"))
             .unionByName(occupied.select(*keys, "_b"), allowMissingColumns=True).select("*", day)
-            .where(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, "_day"])))  # as the join below would, so that both its sides share the work before it
-    days = rows.groupBy(*keys, F.col("_day").alias("_b")).agg(F.min("a").alias("first"), F.max("a").alias("last"))
-    earlier, later = (Window.partitionBy(*keys).orderBy(d).rowsBetween(Window.unboundedPreceding, -1) for d in (F.asc("_b"), F.desc("_b")))
-    days = days.select(*keys, F.col("_b").alias("_day"), F.last("last", ignorenulls=True).over(earlier).alias("before"), F.last("first", ignorenulls=True).over(later).alias("after"))
+            .where(" AND ".join(f"{k} IS NOT NULL" for k in [*keys, "_day"]))  # as the join below would, so that both its sides share the work before it
+            .repartition(*keys, "_day"))
     # An occupied bucket comes before the anchors in it, so it gets the interval under way when it begins.
     inside, is_anchor = Window.partitionBy(*keys, "_day"), F.col("a").isNotNull()
     so_far = inside.orderBy("_b", is_anchor, "a.at").rowsBetween(Window.unboundedPreceding, 0)
     to_come = inside.orderBy(F.desc("_b"), is_anchor.desc(), F.desc("a.at")).rowsBetween(Window.unboundedPreceding, -1)
-    ends = rows.join(days, [*keys, "_day"]).select(
+    ends = rows.join(day_edges(rows, keys), [*keys, "_day"]).select(
         *keys, "_b", F.coalesce(F.last("a", ignorenulls=True).over(so_far), "before").alias("from"),
         F.coalesce(F.last("a", ignorenulls=True).over(to_come), "after").alias("to"))
     return ends.where(F.col("from").isNotNull() | F.col("to").isNotNull()).select(

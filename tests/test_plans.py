@@ -83,3 +83,8 @@ def test_files_are_read_without_sorting_their_payloads(spark, small_dir):
     # Plans are printed from the result down to the files.
     above, below = plan.rsplit("Exchange", 1)
     assert "SortAggregate" in above and "Sort" not in below
+
+
+def test_a_days_polls_are_shuffled_once_for_all_uses(spark, small_dir):
+    plan = _plan(alignment.order_timeline(spark, small_dir))
+    assert "REPARTITION_BY_COL" in re.findall(r"Exchange hashpartitioning\(site#\d+, _day#\d+L?, \d+\), (\w+)", plan)
