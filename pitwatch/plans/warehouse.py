@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwatch.functions.names import local_date
 from pitwatch.functions.temperature import kelvin_to_fahrenheit_2dp
-from pitwatch.operators.asof import DEFAULT_BUCKET_SECONDS, bracket, interpolated
+from pitwatch.operators.asof import DEFAULT_BUCKET_SECONDS, bracket, day_edges, interpolated
 from pitwatch.operators.flatten import flatten_snapshots
 from pitwatch.operators.readings import clean_readings, device_sites, occupied_buckets
 from pitwatch.operators.series import with_session_start
@@ -30,14 +30,18 @@ def polls_with_temperatures(flat: DataFrame) -> DataFrame:
     """Every poll as an anchor (site, at, y), where y holds its weather and the polls with a temperature around it.
 
     y.t0 is the latest of those at or before the poll and y.t1 the first after it, so one as-of
-    lookup gives both the latest weather and the two ends of the interpolation.
+    lookup gives both the latest weather and the two ends of the interpolation. No task holds
+    all polls of a site: they are sorted day by day.
     """
     known = F.when(F.col("temp_k").isNotNull(), F.struct(F.col("polled_at").alias("at"), kelvin_to_fahrenheit_2dp(F.col("temp_k")).alias("y")))
-    onward = Window.partitionBy("site").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, 0)
-    backward = Window.partitionBy("site").orderBy(F.desc("polled_at")).rowsBetween(Window.unboundedPreceding, -1)
-    around = (flat.withColumn("known", known).withColumn("t0", F.last("known", ignorenulls=True).over(onward))
-              .withColumn("t1", F.last("known", ignorenulls=True).over(backward)))
-    return around.select("site", F.col("polled_at").alias("at"), F.struct(*WEATHER, "t0", "t1").alias("y"))
+    polls = flat.select("site", "polled_at", *WEATHER, known.alias("a"), F.to_date("polled_at").alias("_day")).where(
+        "site IS NOT NULL AND _day IS NOT NULL").repartition("site", "_day")
+    onward = Window.partitionBy("site", "_day").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("site", "_day").orderBy(F.desc("polled_at")).rowsBetween(Window.unboundedPreceding, -1)
+    around = polls.join(day_edges(polls, ["site"]), ["site", "_day"]).select(
+        "site", F.col("polled_at").alias("at"), *WEATHER, F.coalesce(F.last("a", ignorenulls=True).over(onward), "before").alias("t0"),
+        F.coalesce(F.last("a", ignorenulls=True).over(backward), "after").alias("t1"))
+    return around.select("site", "at", F.struct(*WEATHER, "t0", "t1").alias("y"))
 
 
 def minute_facts(readings: DataFrame, devices: DataFrame, files: DataFrame) -> DataFrame:

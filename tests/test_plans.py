@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from pitwatch.operators.flatten import chosen_copies
-from pitwatch.plans import alignment, rate_study, sensor, weather
+from pitwatch.operators.flatten import chosen_copies, flatten_snapshots
+from pitwatch.plans import alignment, rate_study, sensor, warehouse, weather
 from pitwatch.sources.tables import read_table
 
 
@@ -88,3 +88,8 @@ def test_files_are_read_without_sorting_their_payloads(spark, small_dir):
 def test_a_days_polls_are_shuffled_once_for_all_uses(spark, small_dir):
     plan = _plan(alignment.order_timeline(spark, small_dir))
     assert "REPARTITION_BY_COL" in re.findall(r"Exchange hashpartitioning\(site#\d+, _day#\d+L?, \d+\), (\w+)", plan)
+
+
+def test_no_task_sorts_all_polls_of_a_site(spark, small_dir):
+    specs = _window_specs(_plan(warehouse.polls_with_temperatures(flatten_snapshots(read_table(spark, small_dir, "snapshot_files")))))
+    assert specs and not any(partition == ["site"] and order == "polled_at" for partition, order in specs)
