@@ -46,23 +46,31 @@ def known_anchors(anchors: DataFrame, days: DataFrame) -> DataFrame:
     return near.join(days, ["site", "day"], "left_semi").unionByName(earlier)
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written out and read back, so that several steps use them without repeating the work before."""
+    path = run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def published_and_final(readings: DataFrame, devices: DataFrame, files: DataFrame) -> DataFrame:
-    """Every kept reading with its Denver date, its value as published (published_f) and with all weather (final_f)."""
+    """Every kept reading with its Denver date, its value as published (published_f) and with all weather (final_f).
+
+    The result is read from files: one set with all readings, and one with those that were aligned a second time.
+    """
     flat = flatten_snapshots(files, keep=("landed_at",))
-    anchors = site_anchors(flat, keep=("landed_at",))
+    anchors = _stored(site_anchors(flat, keep=("landed_at",)), "anchors")
     kept = registered_readings(readings, devices, bucket_width_s=DEFAULT_BUCKET_SECONDS)
     final = bracket(kept, anchors.select("site", "at", F.struct("y", "landed_at").alias("y")), ["site"],
                     occupied=occupied_buckets(readings, devices, DEFAULT_BUCKET_SECONDS)).withColumn("day", local_date(F.col("ts")))
     late = F.greatest("y0.landed_at", "y1.landed_at") > publication(F.col("day"))
     final = final.select("device", "site", "ts", "temp_f", "day", F.coalesce(late, F.lit(False)).alias("late"),
                          interpolated(F.col("ts"), F.col("x0"), F.col("y0.y"), F.col("x1"), F.col("y1.y")).alias("final_f"))
-    path = run_dir(readings.sparkSession, "final_alignment")
-    final.write.parquet(path)
-    final = readings.sparkSession.read.schema(final.schema).parquet(path)
+    final = _stored(final, "final_alignment")
     again = final.where("late").drop("late")
     known = known_anchors(anchors, again.select("site", "day").distinct())
     return (final.where("not late").drop("late").withColumn("published_f", F.col("final_f"))
-            .unionByName(interpolate(again, known, ["site", "day"], "published_f")))
+            .unionByName(_stored(interpolate(again, known, ["site", "day"], "published_f"), "published_alignment")))
 
 
 def apply_corrections(table: ListedTable, found: DataFrame) -> None:
@@ -76,8 +84,7 @@ def apply_corrections(table: ListedTable, found: DataFrame) -> None:
 def nightly_alignment_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings whose published temperature was missing or wrong; the published table is corrected as well."""
     out = run_dir(spark, "nightly_alignment_corrections")
-    published_and_final(*(read_table(spark, sf_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files"))).write.parquet(f"{out}/judged")
-    judged = spark.read.parquet(f"{out}/judged")
+    judged = published_and_final(*(read_table(spark, sf_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files")))
     table = ListedTable(spark, f"{out}/published", PUBLISHED_SCHEMA, "day")
     table.append(judged.select("device", "site", "ts", "temp_f", F.col("published_f").alias("site_temp_f"), "day"))
     found = judged.where(~F.col("published_f").eqNullSafe(F.col("final_f")))

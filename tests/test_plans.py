@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pitwatch.operators.flatten import chosen_copies, flatten_snapshots
-from pitwatch.plans import alignment, rate_study, sensor, warehouse, weather
+from pitwatch.plans import alignment, corrections, rate_study, sensor, warehouse, weather
 from pitwatch.sources.tables import read_table
 
 
@@ -93,3 +93,9 @@ def test_a_days_polls_are_shuffled_once_for_all_uses(spark, small_dir):
 def test_no_task_sorts_all_polls_of_a_site(spark, small_dir):
     specs = _window_specs(_plan(warehouse.polls_with_temperatures(flatten_snapshots(read_table(spark, small_dir, "snapshot_files")))))
     assert specs and not any(partition == ["site"] and order == "polled_at" for partition, order in specs)
+
+
+def test_late_weather_is_judged_on_stored_anchors(spark, small_dir):
+    tables = (read_table(spark, small_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files"))
+    plan = _plan(corrections.published_and_final(*tables))
+    assert "Union" in plan and "Join" not in plan  # what was aligned a second time is stored as well
