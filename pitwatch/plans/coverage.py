@@ -28,14 +28,15 @@ def covered_minutes(readings: DataFrame, devices: DataFrame, flat: DataFrame, re
     """
     good = readings.where(F.col("ts").isNotNull() & (F.col("temp_f") != F.lit(FAULT_F)))
     read = good.select("device", _minute(F.unix_micros("ts")).alias("minute")).distinct().join(device_sites(devices), "device")
-    at = F.unix_micros("polled_at")
-    polls = flat.where("temp_k is not null").select("site", at.alias("at"))
-    near = polls.select("site", F.explode(F.sequence(-_minute(reach_minutes * MINUTE - F.col("at")), _minute(F.col("at") + reach_minutes * MINUTE))).alias("minute"))
-    none, yes = F.lit(False), F.lit(True)
+    at, reach = F.unix_micros("polled_at"), reach_minutes * MINUTE
+    own, first = _minute(at), -_minute(reach - at)
     # The minute that holds a poll counts for the range of dates, even if no minute's start is near.
+    near = flat.where("temp_k is not null").select(
+        "site", own.alias("own"), first.alias("first"), F.explode(F.sequence(F.least(own, first), _minute(at + reach))).alias("minute"))
+    none, yes = F.lit(False), F.lit(True)
     marks = (read.select("site", "minute", yes.alias("is_read"), none.alias("is_near"), yes.alias("spans"))
-             .unionByName(near.select("site", "minute", none.alias("is_read"), yes.alias("is_near"), none.alias("spans")))
-             .unionByName(polls.select("site", _minute(F.col("at")).alias("minute"), none.alias("is_read"), none.alias("is_near"), yes.alias("spans"))))
+             .unionByName(near.select("site", "minute", none.alias("is_read"), (F.col("minute") >= F.col("first")).alias("is_near"),
+                                      (F.col("minute") == F.col("own")).alias("spans"))))
     minutes = marks.groupBy("site", "minute").agg(*(F.bool_or(c).alias(c) for c in ("is_read", "is_near", "spans")))
     by_day = minutes.groupBy("site", local_date(F.timestamp_micros(F.col("minute") * MINUTE)).alias("day")).agg(
         F.count_if("is_read").alias("n_read"), F.count_if("is_near").alias("n_anchored"),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pitwatch.operators.flatten import chosen_copies, flatten_snapshots
-from pitwatch.plans import alignment, corrections, rate_study, sensor, warehouse, weather
+from pitwatch.plans import alignment, corrections, coverage, rate_study, sensor, warehouse, weather
 from pitwatch.sources.tables import read_table
 
 
@@ -99,3 +99,8 @@ def test_late_weather_is_judged_on_stored_anchors(spark, small_dir):
     tables = (read_table(spark, small_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files"))
     plan = _plan(corrections.published_and_final(*tables))
     assert "Union" in plan and "Join" not in plan  # what was aligned a second time is stored as well
+
+
+def test_coverage_reads_the_polls_once_for_each_use_of_its_minutes(spark, small_dir):
+    plan = _plan(coverage.sensor_coverage_by_site(spark, small_dir))
+    assert plan.count("payload:string") <= 2
