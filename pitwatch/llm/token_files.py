@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwatch.llm.common import documents, materialize
-from pitwatch.llm.token_units import shared_encoder, tokenizer_json, vocabulary_size
+from pitwatch.llm.token_units import TEXTS, shared_encoder, tokenizer_json, vocabulary_size
 from pitwatch.session import run_dir
 
 SEQUENCE, END = 2048, 2
@@ -97,18 +97,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = E
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer = shared_encoder(tokenizer), None
-        number, last = TaskContext.get().partitionId(), np.array([end], dtype="<u4")
+        number, last = TaskContext.get().partitionId(), np.array([end], dtype="<u4").tobytes()
         uri = f"{folder}/{number:06d}-{uuid.uuid4().hex[:12]}.arrow"
         for batch in batches:
             if not batch.num_rows:
                 continue
             writer = writer or SequenceWriter(uri, kind)
             starts, counts = [], []
-            for text in batch.column("text").to_pylist():
-                ids = np.concatenate([np.frombuffer(encoder.encode(text), "<u4"), last])
-                starts.append(writer.total)
-                counts.append(len(ids))
-                writer.add(ids)
+            for at in range(0, batch.num_rows, TEXTS):  # few texts in memory at a time
+                for found in encoder.encode_all(batch.column("text").slice(at, TEXTS).to_pylist()):
+                    ids = np.frombuffer(found + last, "<u4")
+                    starts.append(writer.total)
+                    counts.append(len(ids))
+                    writer.add(ids)
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([uri] * n), pa.array([number] * n, pa.int32()),

@@ -27,6 +27,27 @@ def test_units_give_the_ids_of_whole_texts(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole, repr(text)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_together(name):
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.normalizer, self.texts = tokenizer, tokenizer.normalizer, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    rng = random.Random(5)
+    letters = ["a", "B", "é", "e\u0301", "İ", "Σ", "ß", "ﬁ", "中", "1", "'s", "-", "\x01", "\u0120"]
+    texts = ["".join(rng.choices(letters, k=4)) + "".join(rng.choice(" \n") + "".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(50))
+             for _ in range(300)]
+    encoder = UnitEncoder(tokenizer_json(name))
+    whole = [x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode_all(texts)] == whole
+    assert encoder.tokenizer.texts < 500  # the first word of each text and a few runs of the others, of 15,000 words
+
+
 def test_best_fit_takes_the_tightest_room():
     rng = np.random.default_rng(3)
     lengths = rng.integers(1, 65, 2000)
