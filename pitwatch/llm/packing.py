@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwatch.llm.common import documents
-from pitwatch.llm.token_units import shared_encoder, tokenizer_json
+from pitwatch.llm.token_units import TEXTS, shared_encoder, tokenizer_json
 
 #: Tokens in a sequence, and the id after each document.
 SEQUENCE, END = 2048, 1
@@ -86,10 +86,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE, end: int
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):  # few texts in memory at a time
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = encoder.encode(text) + last
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1).to_pylist())):
+                ids = found + last
                 total = len(ids) // 4
                 rows += [(doc_id, at, min(most, total - at), total, ids[4 * at:4 * (at + most)])
                          for at in range(0, total, most)]
