@@ -11,6 +11,7 @@ yet linked with. A family's ordered sets stand in prefix trees that queries trav
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -274,7 +275,7 @@ def crossing_queries(docs: DataFrame, parts: DataFrame, families: DataFrame, fre
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
                 held = columns if held is None else [np.concatenate(x) for x in zip(held, columns)]

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -164,6 +165,16 @@ def test_pipeline_leaves_a_shared_string_in_one_document(spark):
     assert found == {1: quoted, 2: "before , after", 3: ". End"}
 
 
+def test_sorting_stretches_takes_little_memory():
+    rng = np.random.default_rng(7)
+    texts = [rng.integers(97, 110, 400, dtype=np.uint8).tobytes() for _ in range(repeated_spans.SORTED // 1600)] * 4  # made up
+    tracemalloc.start()
+    again, _ = repeated_spans.repeated_windows(texts, [201] * len(texts), 200)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert again.all() and most < 100_000_000
+
+
 def test_repeated_spans_keep_columns_and_whole_characters(spark):
     shared = "é" + "b" * 500
     docs = frame(spark, [(1, "x" + shared), (2, "yé"[0] + "é"[:0] + shared[1:]), (None, None)]).withColumn("first", F.lit("z"))
