@@ -67,7 +67,7 @@ def published_and_final(readings: DataFrame, devices: DataFrame, files: DataFram
     final = final.select("device", "site", "ts", "temp_f", "day", F.coalesce(late, F.lit(False)).alias("late"),
                          interpolated(F.col("ts"), F.col("x0"), F.col("y0.y"), F.col("x1"), F.col("y1.y")).alias("final_f"))
     final = _stored(final, "final_alignment")
-    again = final.where("late").drop("late")
+    again = _stored(final.where("late").drop("late"), "late_alignment")
     known = known_anchors(anchors, again.select("site", "day").distinct())
     return (final.where("not late").drop("late").withColumn("published_f", F.col("final_f"))
             .unionByName(_stored(interpolate(again, known, ["site", "day"], "published_f"), "published_alignment")))

@@ -4,12 +4,14 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwatch.functions.names import parse_range_text, parse_snapshot_name
 from pitwatch.functions.sizes import iec_bytes, si_bytes
 from pitwatch.operators.flatten import flatten_snapshots, quarantine
 from pitwatch.plans.alignment import align_pair_frames
+from pitwatch.plans.corrections import nightly_alignment_corrections
 
 UTC = dt.timezone.utc
 
@@ -345,3 +347,28 @@ def test_wide_table_keeps_site_pairs_apart(spark, tmp_out):
     kelvin = {s: Decimal(280 + ord(s)) for s in "abc"}
     assert tables[0] == [(m, kelvin["a"], kelvin["b"]) for m in (0, 1)]
     assert tables[1] == tables[2] == [(m, kelvin["b"], kelvin["c"]) for m in (2, 3, 4)]
+
+
+@pytest.fixture()
+def odd_tables(spark, tmp_out):
+    """A folder of tables made up for the test: repeated readings, missing values, a probe registered three times, a late poll."""
+    def poll(site, minute, kelvin, days_late=0):
+        landed = _t(19, minute, 0) + dt.timedelta(days=days_late)
+        return f"{site}2021-02-20-12.{minute:02d}.00.000000-Sat.json", "raw", landed, _payload(kelvin)
+
+    files = _feed(spark, [poll("north", 0, 280.0), poll("north", 10, 296.0, days_late=3), poll("north", 20, 300.0), poll("south", 0, 270.0)])
+    devices = spark.createDataFrame([("p", "north"), ("p", "north"), ("p", "south"), ("q", None)], "device string, site string")
+    five, one = _t(19, 5, 0), Decimal(1)
+    readings = spark.createDataFrame(
+        [("p", five, Decimal(70), None), ("p", five, Decimal(70), None), ("p", five, Decimal(70), one), ("p", five, Decimal(70), one),
+         ("p", _t(19, 0, 0), Decimal(71), None), ("p", five, None, None), ("p", five, None, None), ("p", None, Decimal(72), None),
+         (None, five, Decimal(73), None), (None, five, Decimal(73), None), ("q", five, Decimal(74), None)],
+        "device string, ts timestamp, temp_f decimal(5,2), unused decimal(5,2)")
+    for name, rows in (("sensor_readings", readings), ("sensor_devices", devices), ("snapshot_files", files)):
+        rows.write.parquet(f"{tmp_out}/{name}.parquet")
+    return tmp_out
+
+
+def test_corrections_of_odd_rows(spark, odd_tables):
+    got = [(r.device, r.site, r.ts, r.published_f, r.final_f) for r in nightly_alignment_corrections(spark, odd_tables).collect()]
+    assert got == [("p", "north", _t(19, 5, 0), 53.33, 58.73)] * 2

@@ -104,3 +104,10 @@ def test_late_weather_is_judged_on_stored_anchors(spark, small_dir):
 def test_coverage_reads_the_polls_once_for_each_use_of_its_minutes(spark, small_dir):
     plan = _plan(coverage.sensor_coverage_by_site(spark, small_dir))
     assert plan.count("payload:string") <= 2
+
+
+def test_late_readings_are_picked_out_once(spark, small_dir, monkeypatch):
+    points, interpolate = [], corrections.interpolate
+    monkeypatch.setattr(corrections, "interpolate", lambda again, *rest: points.append(again) or interpolate(again, *rest))
+    corrections.published_and_final(*(read_table(spark, small_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files")))
+    assert len(points) == 1 and "DataFilters: []" in _plan(points[0])  # its files hold late readings only
