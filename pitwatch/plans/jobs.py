Store exports after one shuffle instead of two (ingest_sensor_exports)

Symptom: CPU seconds for each GB of exports rose with the size of the table, from 1012 to 1626 in its tasks over 0.01 and 0.08 GB.
Evidence: readings were shuffled by all their columns to leave out copies, then again by probe and day to be written; 263 MB were shuffled for 8.8 million readings, and a task took up to 101 MB.
Fix: deal readings out by probe and day at once, and leave out copies by row number within that sort order, which the write uses as well.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1464 -> 1300 s, shuffle 2.81 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.67 GB, longest task 5 -> 15 s, peak JVM execution memory of a task 101 -> 134 MB; at 6 GB of input CPU 8374 -> 5141 s, shuffle 18.99 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 16.50 -> 15.97 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 201 MB; with hot keys, at 1 GB of input CPU 1604 -> 1103 s, shuffle 2.81 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.67 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 101 -> 134 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -234,10 +234,16 @@ SENSOR_COLUMNS = ["device", "ts", "temp_f", "unused", "reading_date"]
 
 
 def ingest_readings(readings: DataFrame, table: str, quarantine_path: str) -> None:
-    """Distinct readings into a table partitioned by device and Denver date; null-ts rows quarantined."""
-    good = (readings.where(F.col("ts").isNotNull()).select("device", "ts", "temp_f", "unused").distinct()
-            .withColumn("reading_date", local_date(F.col("ts"))))
-    append_new_rows(good, table, SENSOR_COLUMNS, ["device", "reading_date"])
+    """Distinct readings into a table partitioned by device and Denver date; null-ts rows quarantined.
+
+    Copies of a reading share its partition, so one shuffle and one sort by partition value serve
+    both the de-duplication and the write. A probe's day is small, whatever the size of the table.
+    """
+    dealt = (readings.where(F.col("ts").isNotNull()).select("device", "ts", "temp_f", "unused")
+             .withColumn("reading_date", local_date(F.col("ts"))).repartition("device", "reading_date"))
+    copies = Window.partitionBy("device", "reading_date", "ts", "temp_f", "unused").orderBy("ts")
+    good = dealt.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+    append_new_rows(good, table, SENSOR_COLUMNS, ["device", "reading_date"], dealt=True)
     bad = readings.where(F.col("ts").isNull())
     append_new_rows(bad, quarantine_path, bad.columns, ["device"])
 

@@ -12,6 +12,7 @@ from pitwatch.functions.sizes import iec_bytes, si_bytes
 from pitwatch.operators.flatten import flatten_snapshots, quarantine
 from pitwatch.plans.alignment import align_pair_frames
 from pitwatch.plans.corrections import nightly_alignment_corrections
+from pitwatch.plans.jobs import ingest_sensor_exports
 
 UTC = dt.timezone.utc
 
@@ -372,3 +373,9 @@ def odd_tables(spark, tmp_out):
 def test_corrections_of_odd_rows(spark, odd_tables):
     got = [(r.device, r.site, r.ts, r.published_f, r.final_f) for r in nightly_alignment_corrections(spark, odd_tables).collect()]
     assert got == [("p", "north", _t(19, 5, 0), 53.33, 58.73)] * 2
+
+
+def test_stored_exports_of_odd_rows(spark, odd_tables):
+    got = sorted((str(r.device), r.ts.minute, str(r.temp_f), str(r.unused)) for r in ingest_sensor_exports(spark, odd_tables).collect())
+    assert got == [("None", 5, "73.00", "None"), ("p", 0, "71.00", "None"), ("p", 5, "70.00", "1.00"), ("p", 5, "70.00", "None"),
+                   ("p", 5, "None", "None"), ("q", 5, "74.00", "None")]

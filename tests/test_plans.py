@@ -5,7 +5,7 @@ import re
 import pytest
 
 from pitwatch.operators.flatten import chosen_copies, flatten_snapshots
-from pitwatch.plans import alignment, corrections, coverage, rate_study, sensor, warehouse, weather
+from pitwatch.plans import alignment, corrections, coverage, jobs, rate_study, sensor, warehouse, weather
 from pitwatch.sources.tables import read_table
 
 
@@ -111,3 +111,16 @@ def test_late_readings_are_picked_out_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(corrections, "interpolate", lambda again, *rest: points.append(again) or interpolate(again, *rest))
     corrections.published_and_final(*(read_table(spark, small_dir, t) for t in ("sensor_readings", "sensor_devices", "snapshot_files")))
     assert len(points) == 1 and "DataFilters: []" in _plan(points[0])  # its files hold late readings only
+
+
+def test_exports_are_shuffled_once_to_be_stored(spark, small_dir, tmp_out, monkeypatch):
+    placed, append = [], jobs.append_new_rows
+
+    def watched(df, path, keys, partition_by, **options):
+        placed.append(df if options.get("dealt") else df.hint("rebalance", *partition_by))
+        append(df, path, keys, partition_by, **options)
+
+    monkeypatch.setattr(jobs, "append_new_rows", watched)
+    jobs.ingest_readings(read_table(spark, small_dir, "sensor_readings"), f"{tmp_out}/sensor", f"{tmp_out}/quarantine")
+    plan = _plan(placed[0])
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
