@@ -18,6 +18,7 @@ from pitwatch.plans.alignment import interpolation_sql
 from pitwatch.plans.snapshot_sql import FLAT_SNAPSHOTS_SQL, fahrenheit_hundredths_sql
 from pitwatch.session import DENVER, run_dir
 from pitwatch.sources.listed_table import ListedTable
+from pitwatch.sources.storage import stored
 from pitwatch.sources.tables import read_table
 
 PUBLISHED_SCHEMA = "device string, site string, ts timestamp, temp_f decimal(5,2), site_temp_f double, day date"
@@ -46,31 +47,24 @@ def known_anchors(anchors: DataFrame, days: DataFrame) -> DataFrame:
     return near.join(days, ["site", "day"], "left_semi").unionByName(earlier)
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written out and read back, so that several steps use them without repeating the work before."""
-    path = run_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def published_and_final(readings: DataFrame, devices: DataFrame, files: DataFrame) -> DataFrame:
     """Every kept reading with its Denver date, its value as published (published_f) and with all weather (final_f).
 
     The result is read from files: one set with all readings, and one with those that were aligned a second time.
     """
     flat = flatten_snapshots(files, keep=("landed_at",))
-    anchors = _stored(site_anchors(flat, keep=("landed_at",)), "anchors")
+    anchors = stored(site_anchors(flat, keep=("landed_at",)), "anchors")
     kept = registered_readings(readings, devices, bucket_width_s=DEFAULT_BUCKET_SECONDS)
     final = bracket(kept, anchors.select("site", "at", F.struct("y", "landed_at").alias("y")), ["site"],
                     occupied=occupied_buckets(readings, devices, DEFAULT_BUCKET_SECONDS)).withColumn("day", local_date(F.col("ts")))
     late = F.greatest("y0.landed_at", "y1.landed_at") > publication(F.col("day"))
     final = final.select("device", "site", "ts", "temp_f", "day", F.coalesce(late, F.lit(False)).alias("late"),
                          interpolated(F.col("ts"), F.col("x0"), F.col("y0.y"), F.col("x1"), F.col("y1.y")).alias("final_f"))
-    final = _stored(final, "final_alignment")
-    again = _stored(final.where("late").drop("late"), "late_alignment")
+    final = stored(final, "final_alignment")
+    again = stored(final.where("late").drop("late"), "late_alignment")
     known = known_anchors(anchors, again.select("site", "day").distinct())
     return (final.where("not late").drop("late").withColumn("published_f", F.col("final_f"))
-            .unionByName(_stored(interpolate(again, known, ["site", "day"], "published_f"), "published_alignment")))
+            .unionByName(stored(interpolate(again, known, ["site", "day"], "published_f"), "published_alignment")))
 
 
 def apply_corrections(table: ListedTable, found: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwatch.functions.names import parse_range_text, parse_snapshot_name
 from pitwatch.functions.sizes import iec_bytes, si_bytes
 from pitwatch.operators.flatten import flatten_snapshots, quarantine
-from pitwatch.plans.alignment import align_pair_frames
+from pitwatch.plans.alignment import align_pair_frames, fill_forward
 from pitwatch.plans.corrections import nightly_alignment_corrections
 from pitwatch.plans.jobs import ingest_sensor_exports
 
@@ -379,3 +379,10 @@ def test_stored_exports_of_odd_rows(spark, odd_tables):
     got = sorted((str(r.device), r.ts.minute, str(r.temp_f), str(r.unused)) for r in ingest_sensor_exports(spark, odd_tables).collect())
     assert got == [("None", 5, "73.00", "None"), ("p", 0, "71.00", "None"), ("p", 5, "70.00", "1.00"), ("p", 5, "70.00", "None"),
                    ("p", 5, "None", "None"), ("q", 5, "74.00", "None")]
+
+
+def test_filled_timeline_of_odd_rows(spark, odd_tables):
+    got = sorted((r.device, r.ts.minute, str(r.temp_f), r.prev_f or 0) for r in fill_forward(spark, odd_tables).collect())
+    at_start = [("p", 0, "71.00", 26.33)] * 2 + [("p", 0, "71.00", 44.33)] * 4  # each registration meets the anchors of both sites
+    later = [("p", 5, "70.00", 26.33)] * 2 + [("p", 5, "70.00", 44.33)] * 4 + [("p", 10, "None", 73.13), ("p", 20, "None", 80.33)]
+    assert got == at_start + later + [("q", 5, "74.00", 0)]

@@ -124,3 +124,7 @@ def test_exports_are_shuffled_once_to_be_stored(spark, small_dir, tmp_out, monke
     jobs.ingest_readings(read_table(spark, small_dir, "sensor_readings"), f"{tmp_out}/sensor", f"{tmp_out}/quarantine")
     plan = _plan(placed[0])
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+def test_filled_timelines_parse_the_polls_once(spark, small_dir):
+    assert "payload" not in _plan(alignment.fill_forward(spark, small_dir))  # the anchors are stored
